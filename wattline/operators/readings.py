@@ -95,13 +95,18 @@ def hourly_readings(raw: DataFrame) -> DataFrame:
     return resample_readings(raw, 60)
 
 
-def one_reading_per_slot(raw: DataFrame) -> DataFrame:
+def one_reading_per_slot(raw: DataFrame, unit: str | None = "A", year: int | None = None) -> DataFrame:
     """One reading per channel and rounded timestamp: valid first, then lowest value.
 
     A null value is kept only when no non-null value exists. The choice is a
     ``min`` over an ordering struct, a hash aggregate with map-side combining;
     exact repeats cannot change the winner, so no distinct pass is needed.
+    ``unit`` and ``year`` filter the scan; ``None`` keeps all.
     """
+    if unit is not None:
+        raw = raw.where(F.col("unit") == unit)
+    if year is not None:
+        raw = raw.where(F.col("study_year") == year)
     df = with_clean_columns(raw)
     order = F.struct(
         (F.lit(1) - F.col("valid")).alias("invalid"),

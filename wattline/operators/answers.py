@@ -156,9 +156,9 @@ def term_resolution(
 
     ``respondents_by_year`` holds ``(answer_id, study_year)`` of the
     respondents considered in each year. A question counts when at least one
-    of them answered it. A term with one such question in a year is named
-    after the term; with several, each keeps its lower-cased question text; a
-    term with none gets one row with a null question.
+    of them answered it. A term with one such question wording in a year is
+    named after the term; with several, each keeps its lower-cased question
+    text; a term with none gets one row with a null question.
     """
     terms = list(dict.fromkeys(terms))
     matches = term_matches(catalog, terms).select(*ANSWER_KEYS, "question_id", "question", "term")
@@ -171,8 +171,11 @@ def term_resolution(
     found = answered.join(matches, ANSWER_KEYS).select(
         "study_year", "term", "question_id", "question"
     ).distinct()
-    n = F.count(F.lit(1)).over(Window.partitionBy("study_year", "term"))
-    found = found.withColumn("n_questions", n).select(
+    # Questions are told apart by their lower-cased wording: the same wording
+    # in two questionnaires of a year is one question asked on two forms, and
+    # each respondent answers it on one of them.
+    texts = F.size(F.collect_set(F.lower("question")).over(Window.partitionBy("study_year", "term")))
+    found = found.withColumn("n_questions", texts.cast("long")).select(
         "study_year", "term", "question_id",
         F.when(F.col("n_questions") == 1, F.col("term")).otherwise(F.lower("question")).alias("column_name"),
         "n_questions",

@@ -120,15 +120,9 @@ def one_reading_per_slot(raw: DataFrame, unit: str | None = "A", year: int | Non
     )
 
 
-def latest_delivery(raw: DataFrame) -> DataFrame:
-    """Per channel and rounded second keep the cleaned rows with the greatest ``loaded_at``.
-
-    Rows tied on ``loaded_at`` are all kept, once each. The rule is a pure
-    function of the set of rows, so merging batches in any split or order gives
-    the same table. Rows are clustered by channel and day once; the latest
-    time per key, the filter and the final distinct all run in that layout.
-    """
-    df = (
+def cleaned_rows(raw: DataFrame) -> DataFrame:
+    """Cleaned readings (rounded ``ts``, NaN-free ``value``, 0/1 ``valid``) with a key, not deduplicated."""
+    return (
         with_clean_columns(raw)
         .where(F.col("profile_id").isNotNull() & F.col("ts").isNotNull())
         .select(
@@ -136,14 +130,28 @@ def latest_delivery(raw: DataFrame) -> DataFrame:
             F.col("value_clean").alias("value"), "valid", "unit", "study_year",
             "source_file", "loaded_at",
         )
-        .withColumn("day", F.to_date("ts"))
-        .repartition("profile_id", "day")
     )
+
+
+def keep_latest(clean: DataFrame) -> DataFrame:
+    """Per channel and second keep the cleaned rows with the greatest ``loaded_at``, once each.
+
+    Rows tied on ``loaded_at`` are all kept. The rule is a pure function of the
+    set of rows, so merging batches in any split or order gives the same
+    table. Rows are clustered by channel and day once; the latest time per
+    key, the filter and the final distinct all run in that layout.
+    """
+    df = clean.withColumn("day", F.to_date("ts")).repartition("profile_id", "day")
     latest = df.groupBy("profile_id", "day", "ts").agg(F.max("loaded_at").alias("_latest"))
     kept = df.join(latest, ["profile_id", "day", "ts"]).where(F.col("loaded_at") == F.col("_latest"))
     return kept.select(*CLEAN_COLUMNS, "day").distinct().drop("day")
 
 
+def latest_delivery(raw: DataFrame) -> DataFrame:
+    """Raw readings cleaned, keeping per channel and second only the latest delivery."""
+    return keep_latest(cleaned_rows(raw))
+
+
 def channel_outages(raw: DataFrame, threshold_minutes: float = 30.0) -> DataFrame:
     """Gaps longer than the threshold between a channel's consecutive readings.
 

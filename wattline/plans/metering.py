@@ -161,3 +161,163 @@ def distinct_channels_approx(spark: SparkSession, folder: str) -> DataFrame:
 def daily_profile_clusters(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
     """Typical daily current load shapes and each channel-day's shape."""
     return sk.daily_profile_clusters(daily_hourly_profiles(spark, folder, "A"), k)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the jobs above return; tests compare the jobs with it. NaN is detected
+# through its text form because DuckDB folds ``isnan`` away when Parquet
+# statistics record no NaN.
+
+CLEAN_READINGS_SQL = """
+raw AS (SELECT DISTINCT * FROM meter_readings),
+clean AS (
+  SELECT recorder_id, profile_id, unit, study_year, source_file, loaded_at,
+         make_timestamp((epoch_us(ts) // 1000000
+            + CASE WHEN epoch_us(ts) % 1000000 > 500000
+                     OR (epoch_us(ts) % 1000000 = 500000 AND (epoch_us(ts) // 1000000) % 2 = 1)
+                   THEN 1 ELSE 0 END) * 1000000) AS ts,
+         CASE WHEN lower(CAST(value AS VARCHAR)) = 'nan' THEN NULL ELSE value END AS value,
+         CASE WHEN trim(valid_flag, ' ' || chr(9)) = 'Y' THEN 1 ELSE 0 END AS valid
+  FROM raw
+)"""
+
+HOURLY_CTE_SQL = CLEAN_READINGS_SQL + """,
+hourly AS (
+  SELECT recorder_id, profile_id, unit, study_year, date_trunc('hour', ts) AS bucket_start,
+         avg(value) AS value, min(valid) AS valid
+  FROM clean GROUP BY ALL HAVING count(value) > 0
+)"""
+
+HOURLY_READINGS_SQL = "WITH " + HOURLY_CTE_SQL + """
+SELECT recorder_id, profile_id, unit, study_year, bucket_start, value, valid FROM hourly"""
+
+_HOUR_COLUMNS_SQL = ",\n".join(
+    f"  avg(CASE WHEN hour(bucket_start) = {h} AND valid = 1 THEN value END) AS h{h:02d}" for h in range(24)
+)
+DAILY_CTE_SQL = HOURLY_CTE_SQL + """,
+daily AS (
+  SELECT profile_id, study_year, CAST(bucket_start AS DATE) AS day,
+""" + _HOUR_COLUMNS_SQL + """
+  FROM hourly WHERE unit = 'A' GROUP BY ALL
+)"""
+
+DAILY_HOURLY_PROFILES_SQL = "WITH " + DAILY_CTE_SQL + "\nSELECT * FROM daily"
+
+_ALL_HOURS_SQL = " AND ".join(f"h{h:02d} IS NOT NULL" for h in range(24))
+MONTHLY_LOAD_PROFILES_SQL = "WITH " + DAILY_CTE_SQL + """
+SELECT * FROM (
+  SELECT profile_id, study_year, last_day(day) AS month_end,
+""" + ",\n".join(f"  avg(h{h:02d}) AS h{h:02d}" for h in range(24)) + """
+  FROM daily GROUP BY ALL
+) WHERE """ + _ALL_HOURS_SQL
+
+LOAD_MATRIX_DAILY_SQL = "WITH " + DAILY_CTE_SQL + "\nSELECT * FROM daily WHERE " + _ALL_HOURS_SQL
+
+LOAD_RANGE_REPORT_SQL = "WITH " + DAILY_CTE_SQL + """,
+monthly AS (""" + MONTHLY_LOAD_PROFILES_SQL.split("WITH " + DAILY_CTE_SQL, 1)[1] + """),
+cells AS (
+  SELECT h.hour, CASE h.hour """ + " ".join(f"WHEN {h} THEN m.h{h:02d}" for h in range(24)) + """ END AS v
+  FROM (SELECT unnest(range(24)) AS hour) h LEFT JOIN monthly m ON TRUE
+)
+SELECT CAST(hour AS INTEGER) AS hour, min(v) AS min_value, max(v) AS max_value,
+       coalesce(min(v) >= 0, TRUE) AND coalesce(max(v) <= 1000, TRUE) AS in_range
+FROM cells GROUP BY hour"""
+
+DAILY_ENERGY_SQL = "WITH " + HOURLY_CTE_SQL + """
+SELECT profile_id, study_year, CAST(bucket_start AS DATE) AS day,
+       sum(value) AS energy_kwh, count(*) AS n_hours
+FROM hourly WHERE unit = 'kW' AND valid = 1 GROUP BY ALL"""
+
+PERIOD_GAP_FILL_SQL = "WITH " + HOURLY_CTE_SQL + """,
+months AS (
+  SELECT profile_id, study_year, last_day(CAST(bucket_start AS DATE)) AS month_end,
+         count(*) AS n_hours, sum(valid) AS n_valid_hours
+  FROM hourly WHERE unit = 'kW' GROUP BY ALL
+),
+spans AS (
+  SELECT profile_id, study_year, min(month_end) AS first_m, max(month_end) AS last_m
+  FROM months GROUP BY ALL
+),
+grid AS (
+  SELECT profile_id, study_year,
+         last_day(CAST(unnest(range(date_trunc('month', first_m), last_m + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS DATE)) AS month_end
+  FROM spans
+)
+SELECT g.profile_id, g.study_year, g.month_end,
+       CAST(coalesce(m.n_hours, 0) AS BIGINT) AS n_hours,
+       CAST(coalesce(m.n_valid_hours, 0) AS BIGINT) AS n_valid_hours
+FROM grid g LEFT JOIN months m USING (profile_id, study_year, month_end)"""
+
+ONE_READING_PER_SLOT_SQL = "WITH " + CLEAN_READINGS_SQL + """
+SELECT profile_id, ts, value, valid FROM (
+  SELECT *, row_number() OVER (PARTITION BY profile_id, ts
+                               ORDER BY valid DESC, value IS NULL, value) AS rn
+  FROM clean WHERE unit = 'A'
+) WHERE rn = 1"""
+
+CHANNEL_OUTAGES_SQL = "WITH " + CLEAN_READINGS_SQL + """,
+slots AS (SELECT DISTINCT profile_id, study_year, ts FROM clean WHERE ts IS NOT NULL),
+pairs AS (
+  SELECT profile_id, study_year, lag(ts) OVER (PARTITION BY profile_id, study_year ORDER BY ts) AS gap_start,
+         ts AS gap_end
+  FROM slots
+)
+SELECT profile_id, study_year, gap_start, gap_end,
+       (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 AS gap_minutes
+FROM pairs WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) > 30 * 60000000"""
+
+READINGS_QUALITY_REPORT_SQL = """
+SELECT source_file, count(*) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM meter_readings d WHERE d.source_file = m.source_file)) AS n_distinct,
+       count(*) FILTER (WHERE trim(valid_flag, ' ' || chr(9)) IS DISTINCT FROM 'Y') AS n_invalid,
+       count(*) FILTER (WHERE value IS NULL OR lower(CAST(value AS VARCHAR)) = 'nan') AS n_missing,
+       count(*) FILTER (WHERE value < 0) AS n_negative,
+       min(ts) AS min_ts, max(ts) AS max_ts,
+       max(CAST(floor((epoch_us(loaded_at) - epoch_us(ts)) / 86400000000.0) AS BIGINT)) AS max_lag_days
+FROM meter_readings m GROUP BY source_file"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH r AS (
+  SELECT unit, study_year,
+         epoch_us(loaded_at) - epoch_us(CAST(last_day(CAST(ts AS DATE)) + INTERVAL 1 DAY AS TIMESTAMP)) AS lag_us
+  FROM meter_readings
+)
+SELECT unit, study_year, count(*) AS n_rows,
+       count(*) FILTER (WHERE lag_us > 14 * 86400000000) AS n_late,
+       CAST(greatest(coalesce(max(floor(lag_us / 86400000000.0)), 0), 0) AS BIGINT) AS max_lag_days
+FROM r GROUP BY ALL"""
+
+CHANNEL_CATALOG_CHECK_SQL = """
+WITH r AS (SELECT profile_id, count(*) AS n FROM meter_readings WHERE profile_id IS NOT NULL GROUP BY 1),
+c AS (SELECT DISTINCT profile_id FROM meter_channels WHERE profile_id IS NOT NULL)
+SELECT r.profile_id, 'no_catalog' AS issue, r.n AS n_readings FROM r ANTI JOIN c USING (profile_id)
+UNION ALL
+SELECT c.profile_id, 'no_readings', CAST(0 AS BIGINT) FROM c ANTI JOIN r USING (profile_id)"""
+
+UNIT_MISMATCH_CHECK_SQL = """
+SELECT r.profile_id, r.unit, c.unit_code, count(*) AS n_rows
+FROM meter_readings r JOIN meter_channels c USING (profile_id)
+WHERE r.unit IS DISTINCT FROM CASE c.unit_code WHEN 1 THEN 'V' WHEN 2 THEN 'A' WHEN 3 THEN 'Hz'
+                                               WHEN 4 THEN 'kVA' WHEN 5 THEN 'kW' END
+GROUP BY ALL"""
+
+COVERAGE_CTE_SQL = HOURLY_CTE_SQL + """,
+cov_hours AS (SELECT profile_id, bucket_start, CASE WHEN valid = 1 THEN value END AS v FROM hourly WHERE unit = 'A'),
+by_time AS (
+  SELECT bucket_start,
+         count(DISTINCT profile_id) FILTER (WHERE v IS NOT NULL)
+           / (SELECT count(DISTINCT profile_id) FROM cov_hours) AS coverage
+  FROM cov_hours GROUP BY bucket_start
+),
+by_profile AS (
+  SELECT profile_id,
+         count(DISTINCT bucket_start) FILTER (WHERE v IS NOT NULL)
+           / (SELECT count(DISTINCT bucket_start) FROM cov_hours) AS coverage
+  FROM cov_hours GROUP BY profile_id
+)"""
+
+COVERAGE_BY_TIME_SQL = "WITH " + COVERAGE_CTE_SQL + "\nSELECT bucket_start, CAST(coverage AS DOUBLE) AS coverage FROM by_time"
+COVERAGE_BY_PROFILE_SQL = "WITH " + COVERAGE_CTE_SQL + "\nSELECT profile_id, CAST(coverage AS DOUBLE) AS coverage FROM by_profile"
+COVERAGE_SUMMARY_SQL = "WITH " + COVERAGE_CTE_SQL + """
+SELECT (SELECT 100.0 * avg(CASE WHEN coverage > 0.95 THEN 1.0 ELSE 0.0 END) FROM by_profile) AS pct_profiles,
+       (SELECT 100.0 * avg(CASE WHEN coverage > 0.95 THEN 1.0 ELSE 0.0 END) FROM by_time) AS pct_hours"""

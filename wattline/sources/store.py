@@ -94,3 +94,26 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
         writer.parquet(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run (staging output)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def rename_path(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a finished folder into place; the parent of ``dst`` is created if needed."""
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
+
+
+def run_folder(spark: SparkSession, base: str, prefix: str) -> str:
+    """A fresh folder name under ``base`` for one run's staging output."""
+    import uuid
+
+    return f"{base.rstrip('/')}/_staging/{prefix}-{uuid.uuid4().hex}"

@@ -29,39 +29,49 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list, list]:
     return rel.columns, rel.fetchall()
 
 
-def _norm(v):
+def _key(v):
     if v is None:
-        return ("", 0)
+        return (0, "")
     if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan", 0)
-        return ("n", round(v, 6) if abs(v) < 1e6 else float(f"{v:.9e}"))
+        return (1, "nan") if math.isnan(v) else (2, round(v, 3))
     if isinstance(v, bool):
-        return ("b", int(v))
+        return (2, float(v))
     if isinstance(v, int):
-        return ("n", float(v))
+        return (2, float(v))
     if isinstance(v, (datetime, date)):
-        return ("t", v.isoformat())
-    return ("s", str(v))
+        return (3, v.isoformat())
+    return (4, str(v))
 
 
-def normalised(rows, columns) -> list:
-    return sorted(tuple(_norm(r[c] if isinstance(r, dict) else r[i]) for i, c in enumerate(columns)) for r in rows)
+def _same(a, b) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, (datetime, date)) and isinstance(b, (datetime, date)):
+        return a.isoformat() == b.isoformat()
+    return str(a) == str(b)
+
+
+def ordered(rows, columns) -> list:
+    rows = [tuple(r[c] for c in columns) for r in rows]
+    return sorted(rows, key=lambda r: tuple(_key(v) for v in r))
 
 
 def compare(spark_df, folder: str, sql: str) -> tuple[bool, str]:
-    """Same multiset of rows (floats to 6 decimals), columns matched by name."""
+    """Same multiset of rows, floats equal to 1e-7 relative; columns matched by name."""
     cols, drows = duckdb_rows(folder, sql)
-    srows = [r.asDict() for r in spark_df.collect()]
     missing = [c for c in cols if c not in spark_df.columns]
     if missing:
         return False, f"columns missing from Spark result: {missing}"
-    a = normalised(srows, cols)
-    b = normalised([dict(zip(cols, r)) for r in drows], cols)
-    if a == b:
-        return True, f"{len(a)} rows"
-    sa, sb = set(a), set(b)
-    return False, (
-        f"spark {len(a)} rows, sql {len(b)} rows; only spark: {sorted(sa - sb)[:3]}; "
-        f"only sql: {sorted(sb - sa)[:3]}"
-    )
+    a = ordered([r.asDict() for r in spark_df.collect()], cols)
+    b = ordered([dict(zip(cols, r)) for r in drows], cols)
+    if len(a) != len(b):
+        return False, f"spark {len(a)} rows, sql {len(b)} rows"
+    for ra, rb in zip(a, b):
+        if not all(_same(x, y) for x, y in zip(ra, rb)):
+            return False, f"first difference: spark {ra} sql {rb}"
+    return True, f"{len(a)} rows"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattline.config import DEFAULT_CONFIG, StudyConfig
 from wattline.operators import power as pw
-from wattline.plans.metering import hourly
+from wattline.plans.metering import HOURLY_CTE_SQL, hourly
 from wattline.plans.sites import household_index, household_index_geo
 from wattline.sources.tables import Tables
 
@@ -77,3 +77,70 @@ def demand_by_province(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("kw_mean").alias("kw_mean"),
         F.avg("valid_obs_ratio").alias("valid_obs_ratio"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the jobs above return; tests compare the jobs with it.
+
+POWER_CTE_SQL = HOURLY_CTE_SQL + """,
+h AS (SELECT recorder_id, profile_id, unit, study_year, bucket_start AS ts, value, valid FROM hourly),
+shared AS (
+  SELECT a.recorder_id, a.study_year, a.ts, a.profile_id AS profile_id_i, a.value AS value_i,
+         a.valid AS valid_i, v.profile_id AS profile_id_v, v.value AS value_v, v.valid AS valid_v,
+         CAST(NULL AS DOUBLE) AS value_kw, CAST(NULL AS INTEGER) AS valid_kw,
+         CAST(NULL AS DOUBLE) AS value_kva, CAST(NULL AS INTEGER) AS valid_kva
+  FROM h a JOIN h v ON a.recorder_id = v.recorder_id AND a.study_year = v.study_year AND a.ts = v.ts
+  WHERE a.unit = 'A' AND v.unit = 'V' AND a.study_year <= 2009
+    AND v.profile_id IN (SELECT profile_id FROM meter_channels WHERE unit_code = 1)
+),
+blocks AS (
+  SELECT w.recorder_id, v.study_year, v.ts, i.profile_id, i.value, i.valid, v.profile_id, v.value,
+         v.valid, w.value, w.valid, k.value, k.valid
+  FROM h v
+  JOIN h i ON i.unit = 'A' AND i.profile_id = v.profile_id + 1 AND i.study_year = v.study_year AND i.ts = v.ts
+  JOIN h k ON k.unit = 'kVA' AND k.profile_id = v.profile_id + 2 AND k.study_year = v.study_year AND k.ts = v.ts
+  JOIN h w ON w.unit = 'kW' AND w.profile_id = v.profile_id + 3 AND w.study_year = v.study_year AND w.ts = v.ts
+  WHERE v.unit = 'V' AND v.study_year > 2009
+),
+power AS (
+  SELECT *, value_v * value_i * 0.001 AS kw_calculated, valid_i * valid_v AS valid_calculated,
+         CASE WHEN study_year <= 2009 THEN value_v * value_i * 0.001 ELSE value_kw END AS kw
+  FROM (SELECT * FROM shared UNION ALL SELECT * FROM blocks)
+)"""
+
+CHANNEL_POWER_SQL = "WITH " + POWER_CTE_SQL + "\nSELECT * EXCLUDE (kw) FROM power"
+
+DAYTYPE_CTE_SQL = POWER_CTE_SQL + """,
+daytype AS (
+  SELECT profile_id_i, study_year, CAST(month(ts) AS INTEGER) AS month,
+         CASE WHEN isodow(ts) <= 5 THEN 'Weekday' WHEN isodow(ts) = 6 THEN 'Saturday' ELSE 'Sunday' END AS daytype,
+         CAST(hour(ts) AS INTEGER) AS hour,
+         avg(kw) AS kw_mean, stddev_samp(kw) AS kw_std, avg(value_kva) AS kva_mean,
+         stddev_samp(value_kva) AS kva_std, CAST(sum(valid_calculated) AS BIGINT) AS valid_hours,
+         count(*) AS total_hours, sum(valid_calculated) / count(*) AS valid_obs_ratio
+  FROM power GROUP BY ALL
+)"""
+
+DAYTYPE_DEMAND_SQL = "WITH " + DAYTYPE_CTE_SQL + "\nSELECT * FROM daytype"
+
+SEASONAL_DEMAND_SQL = "WITH " + DAYTYPE_CTE_SQL + """
+SELECT profile_id_i, study_year, CASE WHEN month BETWEEN 5 AND 8 THEN 'high' ELSE 'low' END AS season,
+       daytype, hour, avg(kw_mean) AS kw_mean, avg(kw_std) AS kw_std,
+       CAST(sum(valid_hours) AS BIGINT) AS valid_hours, avg(valid_obs_ratio) AS valid_obs_ratio,
+       CAST(sum(total_hours) AS BIGINT) AS total_hours
+FROM daytype GROUP BY ALL"""
+
+MONTHLY_PEAK_HOUR_SQL = "WITH " + POWER_CTE_SQL + """
+SELECT profile_id_i, study_year, month_end, ts AS peak_ts, kw AS peak_kw FROM (
+  SELECT profile_id_i, study_year, last_day(CAST(ts AS DATE)) AS month_end, ts, kw,
+         row_number() OVER (PARTITION BY profile_id_i, study_year, last_day(CAST(ts AS DATE))
+                            ORDER BY kw DESC, ts) AS rn
+  FROM power WHERE valid_calculated = 1 AND kw IS NOT NULL
+) WHERE rn = 1"""
+
+TOP_CHANNELS_BY_ENERGY_SQL = "WITH " + POWER_CTE_SQL + """
+SELECT study_year, CAST(rank AS INTEGER) AS rank, profile_id_i, energy_kwh FROM (
+  SELECT study_year, profile_id_i, energy_kwh,
+         row_number() OVER (PARTITION BY study_year ORDER BY energy_kwh DESC NULLS LAST, profile_id_i) AS rank
+  FROM (SELECT study_year, profile_id_i, sum(kw) AS energy_kwh FROM power GROUP BY ALL)
+) WHERE rank <= 10"""

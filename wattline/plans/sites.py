@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import households as hh
-from wattline.plans.metering import hourly
+from wattline.plans.metering import HOURLY_CTE_SQL, hourly
 from wattline.sources.store import default_store, write_table
 from wattline.sources.tables import Tables
 
@@ -71,3 +71,46 @@ def domestic_respondents(spark: SparkSession, folder: str, year: int | None = No
     """Respondents linked to a meter with a domestic questionnaire."""
     t = Tables(spark, folder)
     return hh.domestic_respondents(t.respondents, household_index(spark, folder), year)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the jobs above return; tests compare the jobs with it.
+
+HOUSEHOLD_INDEX_CTE_SQL = """
+idx AS (
+  SELECT DISTINCT c.profile_id, c.recorder_id, c.unit_code, g.group_id,
+         coalesce(a.answer_id, 0) AS answer_id, g.survey, g.study_year, g.location, g.loc_name
+  FROM meter_channels c
+  JOIN (SELECT DISTINCT profile_id, group_id FROM channel_links WHERE group_id <> 0 AND profile_id <> 0) l
+    USING (profile_id)
+  JOIN study_groups g ON g.group_id = l.group_id
+  LEFT JOIN (SELECT DISTINCT profile_id, answer_id FROM channel_links WHERE group_id = 0) a
+    ON a.profile_id = c.profile_id
+  WHERE g.study_year IS NOT NULL AND g.survey IS DISTINCT FROM 'Namibia'
+)"""
+
+HOUSEHOLD_INDEX_SQL = "WITH " + HOUSEHOLD_INDEX_CTE_SQL + "\nSELECT * FROM idx"
+
+RECORDER_LOCATIONS_SQL = """
+SELECT DISTINCT i.group_id, g.loc_name, substr(i.recorder_id, 1, 3) AS recorder_prefix
+FROM recorder_installs i JOIN study_groups g USING (group_id)
+WHERE g.study_year = (SELECT max(study_year) FROM study_groups)"""
+
+PARTICIPANTS_BY_YEAR_SQL = "WITH " + HOUSEHOLD_INDEX_CTE_SQL + """
+SELECT survey, study_year, count(DISTINCT answer_id) FILTER (WHERE answer_id <> 0) AS n_ids,
+       (SELECT min(study_year) FROM idx) AS first_year, (SELECT max(study_year) FROM idx) AS last_year
+FROM idx GROUP BY ALL"""
+
+DOMESTIC_RESPONDENTS_SQL = "WITH " + HOUSEHOLD_INDEX_CTE_SQL + """
+SELECT answer_id, questionnaire_id FROM respondents
+WHERE answer_id <> 0 AND questionnaire_id < 10
+  AND answer_id IN (SELECT answer_id FROM idx WHERE answer_id <> 0)"""
+
+SITE_YEAR_COVERAGE_SQL = "WITH " + HOUSEHOLD_INDEX_CTE_SQL + ", " + HOURLY_CTE_SQL + """,
+per_channel AS (SELECT profile_id, study_year, count(*) AS n, sum(valid) AS v FROM hourly GROUP BY ALL),
+chans AS (SELECT DISTINCT loc_name, study_year, profile_id FROM idx)
+SELECT c.loc_name, c.study_year, count(DISTINCT c.profile_id) AS n_channels,
+       count(DISTINCT c.profile_id) FILTER (WHERE p.n IS NOT NULL) AS n_reporting,
+       sum(p.v) / sum(p.n) AS valid_share
+FROM chans c LEFT JOIN per_channel p USING (profile_id, study_year)
+GROUP BY ALL"""

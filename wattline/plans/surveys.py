@@ -180,3 +180,69 @@ def domestic_respondents(spark: SparkSession, folder: str, year: int | None = No
     """Respondents linked to a meter with a domestic questionnaire."""
     t = Tables(spark, folder)
     return hh.domestic_respondents(t.respondents, household_index(spark, folder), year)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the jobs above return; tests compare the jobs with it.
+
+QUESTION_CATALOG_SQL = """
+SELECT question_id, questionnaire_id, question,
+       CASE datatype_code WHEN 1 THEN 'blob' WHEN 2 THEN 'char' WHEN 3 THEN 'num' END AS datatype,
+       column_no, trim(column_alias) AS column_alias
+FROM survey_questions"""
+
+QUESTION_SEARCH_SQL = "SELECT * FROM (" + QUESTION_CATALOG_SQL + """) q
+WHERE regexp_matches(translate(question, '() /', ''), 'water', 'i')"""
+
+ANSWERS_LONG_CTE_SQL = """
+cells AS (
+  SELECT answer_id, 3 AS datatype_code, CAST(replace(col, 'col_', '') AS INTEGER) AS column_no,
+         CASE WHEN lower(CAST(v AS VARCHAR)) = 'nan' THEN NULL ELSE v END AS value_num,
+         CAST(NULL AS VARCHAR) AS value_text
+  FROM (UNPIVOT answer_numbers ON COLUMNS('^col_') INTO NAME col VALUE v)
+  UNION ALL
+  SELECT answer_id, 2, CAST(replace(col, 'col_', '') AS INTEGER), NULL, v
+  FROM (UNPIVOT answer_texts ON COLUMNS('^col_') INTO NAME col VALUE v)
+  UNION ALL
+  SELECT answer_id, 1, CAST(replace(col, 'col_', '') AS INTEGER), NULL, v
+  FROM (UNPIVOT answer_blobs ON COLUMNS('^col_') INTO NAME col VALUE v)
+),
+answers AS (
+  SELECT c.answer_id, r.questionnaire_id, c.datatype_code, c.column_no, q.question_id, q.question,
+         c.value_num, c.value_text
+  FROM cells c
+  LEFT JOIN respondents r USING (answer_id)
+  LEFT JOIN survey_questions q
+    ON q.questionnaire_id = r.questionnaire_id AND q.datatype_code = c.datatype_code
+   AND q.column_no = c.column_no
+  WHERE c.value_num IS NOT NULL OR c.value_text IS NOT NULL
+)"""
+
+ANSWERS_LONG_SQL = "WITH " + ANSWERS_LONG_CTE_SQL + "\nSELECT * FROM answers"
+
+TEXT_ANSWER_VALUES_SQL = "WITH " + ANSWERS_LONG_CTE_SQL + """,
+norm AS (
+  SELECT question_id, value_text,
+         lower(regexp_replace(trim(regexp_replace(value_text, '\\s+', ' ', 'g')), '\\s+', ' ', 'g')) AS value
+  FROM answers WHERE datatype_code = 2
+)
+SELECT question_id, value, count(*) AS n_answers, count(DISTINCT value_text) AS n_forms
+FROM norm WHERE value IS NOT NULL AND value <> '' GROUP BY ALL"""
+
+QUESTION_RESPONSE_RATES_SQL = "WITH " + ANSWERS_LONG_CTE_SQL + """,
+filled AS (
+  SELECT answer_id, questionnaire_id, datatype_code, column_no FROM answers
+  WHERE value_num IS NOT NULL OR trim(regexp_replace(value_text, '^\\s+|\\s+$', '', 'g')) <> ''
+),
+per_key AS (
+  SELECT questionnaire_id, datatype_code, column_no, count(*) AS n_answered FROM filled
+  WHERE questionnaire_id IS NOT NULL GROUP BY ALL
+),
+per_form AS (SELECT questionnaire_id, count(*) AS n_respondents FROM respondents GROUP BY ALL)
+SELECT q.question_id, q.questionnaire_id,
+       coalesce(f.n_respondents, 0) AS n_respondents, coalesce(k.n_answered, 0) AS n_answered,
+       CASE WHEN coalesce(f.n_respondents, 0) = 0 THEN NULL
+            ELSE coalesce(k.n_answered, 0) / f.n_respondents END AS response_rate
+FROM survey_questions q
+LEFT JOIN per_form f USING (questionnaire_id)
+LEFT JOIN per_key k USING (questionnaire_id, datatype_code, column_no)"""

@@ -37,6 +37,7 @@ CASES = {
     "seasonal_demand": (demand.seasonal_demand, demand.SEASONAL_DEMAND_SQL),
     "monthly_peak_hour": (demand.monthly_peak_hour, demand.MONTHLY_PEAK_HOUR_SQL),
     "top_channels_by_energy": (demand.top_channels_by_energy, demand.TOP_CHANNELS_BY_ENERGY_SQL),
+    "period_totals": (demand.period_totals, demand.PERIOD_TOTALS_SQL),
 }
 
 

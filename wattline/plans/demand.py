@@ -144,3 +144,23 @@ SELECT study_year, CAST(rank AS INTEGER) AS rank, profile_id_i, energy_kwh FROM
          row_number() OVER (PARTITION BY study_year ORDER BY energy_kwh DESC NULLS LAST, profile_id_i) AS rank
   FROM (SELECT study_year, profile_id_i, sum(kw) AS energy_kwh FROM power GROUP BY ALL)
 ) WHERE rank <= 10"""
+
+PERIOD_TOTALS_SQL = "WITH " + HOURLY_CTE_SQL + """,
+p AS (
+  SELECT profile_id, unit, study_year, last_day(CAST(bucket_start AS DATE)) AS period_end,
+         CASE WHEN unit IN ('kW', 'kVA') THEN coalesce(sum(CASE WHEN valid = 1 THEN value END), 0)
+              ELSE avg(CASE WHEN valid = 1 THEN value END) END AS value,
+         count(*) FILTER (WHERE valid = 1) AS valid_hours, count(*) AS total_hours
+  FROM hourly GROUP BY profile_id, unit, study_year, last_day(CAST(bucket_start AS DATE))
+),
+spans AS (SELECT profile_id, unit, study_year, min(period_end) AS f, max(period_end) AS l FROM p GROUP BY ALL),
+grid AS (
+  SELECT profile_id, unit, study_year,
+         last_day(CAST(unnest(range(date_trunc('month', f), l + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS DATE)) AS period_end
+  FROM spans
+)
+SELECT g.profile_id, g.unit, g.study_year, g.period_end,
+       coalesce(p.value, CASE WHEN g.unit IN ('kW', 'kVA') THEN 0.0 END) AS value,
+       CAST(coalesce(p.valid_hours, 0) AS BIGINT) AS valid_hours,
+       CAST(coalesce(p.total_hours, 0) AS BIGINT) AS total_hours
+FROM grid g LEFT JOIN p USING (profile_id, unit, study_year, period_end)"""

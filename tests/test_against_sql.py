@@ -38,6 +38,7 @@ CASES = {
     "monthly_peak_hour": (demand.monthly_peak_hour, demand.MONTHLY_PEAK_HOUR_SQL),
     "top_channels_by_energy": (demand.top_channels_by_energy, demand.TOP_CHANNELS_BY_ENERGY_SQL),
     "period_totals": (demand.period_totals, demand.PERIOD_TOTALS_SQL),
+    "annual_weighted_mean": (demand.annual_weighted_mean, demand.ANNUAL_WEIGHTED_MEAN_SQL),
 }
 
 

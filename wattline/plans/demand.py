@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattline.config import DEFAULT_CONFIG, StudyConfig
 from wattline.operators import power as pw
 from wattline.plans.metering import HOURLY_CTE_SQL, hourly
-from wattline.plans.sites import household_index, household_index_geo
+from wattline.plans.sites import HOUSEHOLD_INDEX_CTE_SQL, household_index, household_index_geo
 from wattline.sources.tables import Tables
 
 POWER_UNITS = ("A", "V", "kVA", "kW")
@@ -164,3 +164,14 @@ SELECT g.profile_id, g.unit, g.study_year, g.period_end,
        CAST(coalesce(p.valid_hours, 0) AS BIGINT) AS valid_hours,
        CAST(coalesce(p.total_hours, 0) AS BIGINT) AS total_hours
 FROM grid g LEFT JOIN p USING (profile_id, unit, study_year, period_end)"""
+
+ANNUAL_WEIGHTED_MEAN_SQL = "WITH " + HOUSEHOLD_INDEX_CTE_SQL + ", totals AS (" + PERIOD_TOTALS_SQL + """),
+annual AS (
+  SELECT profile_id, unit, study_year,
+         CASE WHEN sum(valid_hours) = 0 THEN NULL ELSE sum(value * valid_hours) / sum(valid_hours) END AS value_mean,
+         CASE WHEN sum(total_hours) = 0 THEN NULL ELSE sum(valid_hours) / sum(total_hours) END AS valid_share
+  FROM totals GROUP BY profile_id, unit, study_year
+),
+answers AS (SELECT DISTINCT profile_id, answer_id FROM idx)
+SELECT a.profile_id, a.unit, a.study_year, coalesce(s.answer_id, 0) AS answer_id, a.value_mean, a.valid_share
+FROM annual a LEFT JOIN answers s USING (profile_id)"""

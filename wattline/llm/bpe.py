@@ -19,12 +19,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wattline.llm.shared import text_batches
+
 # How the vocabulary's text is cut before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A coarser cut at places where the one above always cuts too, and faster to find.
@@ -32,7 +33,6 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNITS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 KNOWN_UNITS = 1_000_000
 LONG_PIECE = 64
-BATCH_CHARS = 4 << 20
 NEVER = np.int64(1) << 40
 
 
@@ -262,19 +262,6 @@ def vocabulary(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batches`` whose texts have a few million characters, or one row."""
-    for batch in batches:
-        start = size = 0
-        for i, length in enumerate(pc.utf8_length(batch.column(column)).to_pylist()):
-            if size and size + (length or 0) > BATCH_CHARS:
-                yield batch.slice(start, i - start)
-                start, size = i, 0
-            size += length or 0
-        if start < batch.num_rows:
-            yield batch.slice(start)
-
-
 def encode(
     docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "ids", keep: tuple[str, ...] = ("doc_id",)
 ) -> DataFrame:
@@ -297,12 +284,13 @@ def encode(
 
 def decode(rows: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """``rows`` with the text of their token ids in ``text_col``; null ids give an empty text."""
-    at = rows.columns.index(ids_col)
+    names = rows.columns
+    at = names.index(ids_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(tokenizer_file)
         for batch in batches:
             texts = [vocab.decode(ids.as_py() or []) for ids in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*rows.columns, text_col])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*names, text_col])
 
     return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField(text_col, T.StringType())]))

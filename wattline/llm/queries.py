@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from wattline.llm.bpe import decode, encode
 from wattline.llm.exact_dedup import exact_duplicates
+from wattline.llm.langid import fit, identify
 from wattline.llm.mixing import mix_sources
+from wattline.llm.near_dedup import near_duplicates
 from wattline.llm.shared import shared_path
 from wattline.llm.warc import read_archives, write_archives
 from wattline.sources.tables import read_table
@@ -22,6 +24,15 @@ def tokenizer_file(name: str = TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by models that three quarters of the ids teach."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    models = fit(docs.where(~F.coalesce(held_out, F.lit(False))))
+    found = identify(docs, models, ["doc_id"]).select("own.doc_id", "lang_pred", "score", "entropy", "accepted")
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "entropy", "accepted")
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
     ids = encode(read_table(spark, folder, "documents"), tokenizer_file())
@@ -32,6 +43,12 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that share four fifths of their four-word shingles."""
+    found = near_duplicates(read_table(spark, folder, "documents"), words=4)
+    return found.select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
+
+
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stands for each text, as equal but for the case of A-Z."""
     found = exact_duplicates(read_table(spark, folder, "documents"))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from wattline.sources.store import checkpoint_dir
 
 # Words are runs of anything but the space and the control characters 9 to 13.
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_CHARS = 4 << 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -59,3 +63,16 @@ def keep_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return whole.join(rows.select("row"), "row").select(
         *(F.col(f"c{i}").alias(name) for i, name in enumerate(docs.columns))
     )
+
+
+def text_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batches`` whose texts have a few million characters, or one row."""
+    for batch in batches:
+        start = size = 0
+        for i, length in enumerate(pc.utf8_length(batch.column(column)).to_pylist()):
+            if size and size + (length or 0) > BATCH_CHARS:
+                yield batch.slice(start, i - start)
+                start, size = i, 0
+            size += length or 0
+        if start < batch.num_rows:
+            yield batch.slice(start)

@@ -18,18 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.shared import keep_rows, numbered, staged, text_batches
+from wattline.llm.shared import keep_rows, numbered, partitions, staged, text_batches
 from wattline.llm.shingles import shingle_sets, spread
 
 SKETCH = 128
 # Values of a sketch that stand for it in the lists; similar documents share over half.
 LISTED = 64
 RARE = 30
-LISTS = 10
-PIVOT_ROUNDS = 3
+LISTS = 8
+# Pivots of each list in each round; only members still apart from one are compared.
+PIVOTS = (1, 4, 16)
+# Members of a list that one comparison takes from either side, about.
+BLOCK = 128
 # Standard errors that an estimate may lie below the threshold.
 ERRORS = 4.0
 
@@ -97,16 +100,76 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
 
 
-def _similar_sketches(a: Column, b: Column, n_a: Column, n_b: Column, threshold: float) -> Column:
-    """Whether the sketch of the union leaves a similarity of ``threshold`` possible."""
-    size = F.least(F.size(a), F.size(b))
-    both = F.array_intersect(a, b)
-    union = F.slice(F.array_sort(F.array_union(a, b)), F.lit(1), F.greatest(size, F.lit(1)))
-    estimate = F.size(F.array_intersect(union, both)) / F.greatest(F.size(union), F.lit(1))
-    # The error shrinks to nothing as the sketch becomes the whole union.
-    whole = (n_a + n_b) / (1 + threshold)
-    error = F.sqrt(threshold * (1 - threshold) / F.greatest(size, F.lit(1)) * F.greatest(1 - size / F.greatest(whole, F.lit(1)), F.lit(0.02)))
-    return estimate >= threshold - ERRORS * error
+def _held(block: pa.StructArray, name: str, values: np.ndarray, below: int | None = None) -> np.ndarray:
+    """For each row of ``block`` which of ``values`` its column ``name`` holds, as 0 and 1."""
+    lists = block.field(name)
+    flat = lists.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    at = np.minimum(np.searchsorted(values, flat), len(values) - 1)
+    found = values[at] == flat
+    if below is not None:
+        found &= flat < below
+    out = np.zeros((len(lists), len(values)), dtype=np.float32)
+    out[rows[found], at[found]] = 1
+    return out
+
+
+def _possible(value: int, a: pa.StructArray, b: pa.StructArray, threshold: float) -> np.ndarray:
+    """Which rows of two blocks of a list may be similar, by the sketch of their union.
+
+    Below the lower of two sketches' ends all values of the union are retained. The
+    share of common ones estimates the similarity, with an error that shrinks to
+    nothing as the sketches become the whole sets. Pairs that share an earlier list
+    are left to that list.
+    """
+    n_a, n_b = a.field("n").to_numpy()[:, None], b.field("n").to_numpy()[None, :]
+    keep = a.field("label").to_numpy()[:, None] != b.field("label").to_numpy()[None, :]
+    keep &= np.minimum(n_a, n_b) >= threshold * np.maximum(n_a, n_b)
+    own = np.unique(a.field("own").flatten().to_numpy())
+    keep &= _held(a, "own", own, value) @ _held(b, "own", own, value).T == 0
+    if not keep.any():
+        return keep
+    values = np.unique(a.field("sketch").flatten().to_numpy())
+    both = _held(a, "sketch", values) @ _held(b, "sketch", values).T
+    sketches = [[np.asarray(x) for x in block.field("sketch").to_numpy(zero_copy_only=False)] for block in (a, b)]
+    ends = [np.array([x[-1] if n > len(x) else np.iinfo(np.int64).max for x, n in zip(side, sizes.ravel())]) for side, sizes in zip(sketches, (n_a, n_b))]
+    below_a = np.array([np.searchsorted(x, ends[1], "right") for x in sketches[0]]).clip(max=n_a)
+    below_b = np.array([np.searchsorted(x, ends[0], "right") for x in sketches[1]]).T
+    union = below_a + below_b - both
+    left_out = np.clip(1 - union * (1 + threshold) / (n_a + n_b), 0, 1)
+    error = np.sqrt(threshold * (1 - threshold) / union * left_out)
+    return keep & (both >= (threshold - ERRORS * error) * union - 1e-6)
+
+
+def _pairs_apart(lists: DataFrame, labels: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) with different labels in a list that may be similar.
+
+    All that don't have the list's most common label are compared with the whole
+    list, block by block, so a long list spreads over many tasks.
+    """
+    now = lists.join(labels, "row")
+    parts = now.groupBy("value", "label").count()
+    open_lists = parts.groupBy("value").agg(
+        F.max(F.struct("count", "label"))["label"].alias("most"), F.sum("count").alias("all"), F.count(F.lit(1)).alias("parts")
+    ).where("parts > 1").select("value", "most", "all")
+    own = lists.groupBy("row").agg(F.collect_list("value").alias("own"))
+    members = staged(now.join(open_lists, "value").join(classes, "row").join(own, "row"), "open-lists")
+    block = F.pmod(F.xxhash64("row"), F.ceil(F.col("all") / BLOCK))
+    member = F.struct("row", "label", "n", "sketch", "own")
+    whole = members.groupBy("value", block.alias("block")).agg(F.collect_list(member).alias("b")).drop("block")
+    rest = members.where("label <> most").groupBy("value", block.alias("block")).agg(F.collect_list(member).alias("a")).drop("block")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: tuple[list, list] = ([], [])
+            for value, a, b in zip(*batch.columns):
+                at = np.nonzero(_possible(value.as_py(), a.values, b.values, threshold))
+                for side, block, rows in zip(found, (a.values, b.values), at):
+                    side.append(block.field("row").to_numpy()[rows])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in found], names=["a", "b"])
+
+    pairs = rest.join(whole, "value").select("value", "a", "b").repartition(partitions(lists.sparkSession))
+    return pairs.mapInArrow(compare, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def components(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -151,25 +214,18 @@ def near_duplicates(
     listed = lists.select("row").distinct()
     sets = staged(_sets(rows.join(listed, "row"), words), "shingles")
     labels = staged(listed.withColumn("label", F.col("row")), "labels")
-    for turn in range(PIVOT_ROUNDS):
+    for turn, count in enumerate(PIVOTS):
         now = lists.join(labels, "row")
-        order = F.col("row") if turn == 0 else F.xxhash64("row", F.lit(turn))
+        orders = [F.xxhash64("row", F.lit(100 * turn + i)) if turn else F.col("row") for i in range(count)]
         pivots = now.groupBy("value").agg(
-            F.min(F.struct(order.alias("order"), "row", "label")).alias("pivot"), F.min("label").alias("low"), F.max("label").alias("high")
+            F.array_distinct(F.array(*(F.min(F.struct(order.alias("order"), "row", "label")) for order in orders))).alias("pivots"),
+            F.min("label").alias("low"), F.max("label").alias("high"),
         ).where("low <> high")
+        pivots = pivots.select("value", F.explode("pivots").alias("pivot"))
         pairs = now.join(pivots, "value").where(F.col("label") != F.col("pivot.label"))
         pairs = pairs.select(F.col("row").alias("a"), F.col("pivot.row").alias("b")).distinct()
         labels = _joined(labels, _linked(pairs, sets, threshold))
-    now = lists.join(labels, "row")
-    apart = now.groupBy("value").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    open_lists = staged(now.join(apart.select("value"), "value").join(classes, "row"), "open-lists")
-    a, b = open_lists.alias("a"), open_lists.alias("b")
-    possible = (
-        (F.col("a.value") == F.col("b.value")) & (F.col("a.row") < F.col("b.row")) & (F.col("a.label") != F.col("b.label"))
-        & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * F.lit(threshold))
-        & _similar_sketches(F.col("a.sketch"), F.col("b.sketch"), F.col("a.n"), F.col("b.n"), threshold)
-    )
-    pairs = a.join(b, possible).select(F.col("a.row").alias("a"), F.col("b.row").alias("b")).distinct()
+    pairs = _pairs_apart(lists, labels, classes, threshold)
     labels = _joined(labels, _linked(pairs, sets, threshold))
     grouped = (
         sketches.select("row", "doc_id", "n", "set_key").join(first, "set_key", "left")

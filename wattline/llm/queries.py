@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from wattline.llm.bpe import decode, encode
 from wattline.llm.exact_dedup import exact_duplicates
+from wattline.llm.fingerprints import fingerprints, likeness, winnowed, with_next
+from wattline.llm.html_text import extract_text
 from wattline.llm.langid import fit, identify
 from wattline.llm.mixing import mix_sources
 from wattline.llm.near_dedup import near_duplicates
+from wattline.llm.passages import remove_repeats
 from wattline.llm.shared import shared_path
 from wattline.llm.warc import read_archives, write_archives
 from wattline.sources.tables import read_table
@@ -67,3 +70,37 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix of sources takes from each document."""
     taken = mix_sources(read_table(spark, folder, "documents"))
     return taken.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def extracted_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    found = extract_text(read_table(spark, folder, "pages"), ["page_id", "url"])
+    return found.select("own.page_id", "own.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How far fingerprints tell an edited document from the next one.
+
+    The edit puts the start of the next document in place of the last quarter.
+    """
+    rows = with_next(fingerprints(read_table(spark, folder, "documents")), ["text", "prints"])
+    size = F.length("text")
+    cut = F.floor(size / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring("next_text", F.lit(1), cut))
+    rows = rows.withColumn("edited", edited).withColumn("edited_prints", winnowed(F.col("edited")))
+    as_text = lambda name: F.array_join(F.transform(name, lambda x: F.hex(x["hash"])), " ")
+    return rows.select(
+        "doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        as_text("prints").alias("fingerprint"), as_text("edited_prints").alias("edited_fingerprint"),
+        likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
+        likeness(F.col("prints"), F.col("next_prints")).alias("near_next"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that stand earlier."""
+    left = remove_repeats(read_table(spark, folder, "documents"))
+    return left.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

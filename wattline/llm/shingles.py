@@ -18,6 +18,11 @@ def spread(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of BASE and of its inverse for ``length`` bytes or more."""
+    return _powers(1 << max(23, length.bit_length()))
+
+
 @lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The powers of BASE and of its inverse, modulo 2**64."""
@@ -47,9 +52,9 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(inside & (first[:-1] | ~np.concatenate([[False], inside[:-1]])))
     ends = np.flatnonzero(inside & (first[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
     lower = data + ((data >= 65) & (data <= 90)) * np.uint8(32)
-    powers, inverse = _powers(1 << max(23, int(len(data)).bit_length()))
+    up, inverse = powers(len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((lower + np.uint64(1)) * powers[: len(data)], out=sums[1:])
+    np.cumsum((lower + np.uint64(1)) * up[: len(data)], out=sums[1:])
     hashes = spread((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
     return hashes, np.searchsorted(starts, offsets)
 

@@ -277,8 +277,9 @@ def encode(
             ids = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(flat))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], ids], names=[*keep, ids_col])
 
-    whole = docs.select(F.col(f"`{text_col}`").alias("text"), *(F.col(f"`{name}`") for name in keep))
-    schema = T.StructType([*whole.select(*keep).schema, T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
+    other = "_".join(["text", *keep])  # a name that none of them has
+    whole = docs.select(F.col(f"`{text_col}`").alias(other), *(F.col(f"`{name}`") for name in keep))
+    schema = T.StructType([*(docs.schema[name] for name in keep), T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
     return whole.mapInArrow(run, schema)
 
 

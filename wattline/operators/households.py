@@ -90,17 +90,13 @@ def site_regions(points: DataFrame, bounds: DataFrame, cell_degrees: float = 1.0
 def household_index_geo(index: DataFrame, sites: DataFrame, regions: DataFrame) -> DataFrame:
     """Index rows with their group's coordinates and the regions of that site point.
 
-    Coordinates come from the site table by group id; regions are matched on
-    the point's own name and coordinates, so a group whose stored site name
-    differs in case or spacing still finds its region.
+    Coordinates come from the site table by group id. Regions are matched on the
+    group's stored site name and the coordinates, so a group whose name is written
+    differently from the site's has none.
     """
-    pts = sites.select(
-        "group_id", F.col("loc_name").alias("_point_name"), "lat", "lon"
-    )
-    reg = regions.select(
-        F.col("loc_name").alias("_point_name"), "lat", "lon", *REGION_COLUMNS
-    )
-    out = index.join(pts, "group_id", "left").join(reg, ["_point_name", "lat", "lon"], "left")
+    points = sites.select("group_id", "lat", "lon")
+    found = regions.select("loc_name", "lat", "lon", *REGION_COLUMNS)
+    out = index.join(points, "group_id", "left").join(found, ["loc_name", "lat", "lon"], "left")
     return out.select(
         "profile_id", "recorder_id", "unit_code", "group_id", "answer_id", "survey",
         "study_year", "loc_name", "lat", "lon", *REGION_COLUMNS,

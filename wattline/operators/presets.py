@@ -140,18 +140,12 @@ def demographics() -> FeatureSpec:
     Head counts add null-as-zero answers. Terms such as ``males`` match several
     questions, whose columns are then named after the question texts; each sum
     also includes the term's own name for years in which it matches only one.
-    The adult count from 2000 leaves out women of 50 and over, as the study's
-    own definition does.
     """
     base = ["watersource", "roof", "wall", "main switch", "floor area"]
-    adults_old = _nz_sum(
+    adults = _nz_sum(
         "males aged 16 to 24", "females aged 16 to 24", "males aged 25 to 49",
         "females aged 25 to 49", "males aged 50 and over", "females aged 50 and over",
     )
-    adults_new = _nz_sum(
-        "males aged 16 to 24", "females aged 16 to 24", "males aged 25 to 49",
-        "females aged 25 to 49", "males aged 50 and over",
-    )
     children = _nz_sum("males younger than 16", "females younger than 16")
     part_old = _nz_sum("part time", "head employed part time", "spouse employed part time")
     part_new = _nz_sum(
@@ -165,13 +159,13 @@ def demographics() -> FeatureSpec:
     )
     old_tf = _household_transforms(True, "`income`") | {
         "years_electrified": "`years`",
-        "total_adults": adults_old, "total_children": children,
+        "total_adults": adults, "total_children": children,
         "total_part_time": part_old, "total_unemployed": unemp_old,
     }
     new_income = "`earn per month` + coalesce(`money from small business`, 0) + coalesce(`external`, 0)"
     new_tf = _household_transforms(False, new_income) | {
         "years_electrified": "`years with electricity`",
-        "total_adults": adults_new, "total_children": children,
+        "total_adults": adults, "total_children": children,
         "total_part_time": part_new, "total_unemployed": unemp_new,
         "total_pensioners": pension,
     }

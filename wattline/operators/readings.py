@@ -98,26 +98,22 @@ def hourly_readings(raw: DataFrame) -> DataFrame:
 def one_reading_per_slot(raw: DataFrame, unit: str | None = "A", year: int | None = None) -> DataFrame:
     """One reading per channel and rounded timestamp: valid first, then lowest value.
 
-    A null value is kept only when no non-null value exists. The choice is a
-    ``min`` over an ordering struct, a hash aggregate with map-side combining;
-    exact repeats cannot change the winner, so no distinct pass is needed.
-    ``unit`` and ``year`` filter the scan; ``None`` keeps all.
+    A null value is kept only when the rows that count have no other. Three plain
+    aggregates make the choice, so it is a hash aggregate with map-side combining;
+    exact repeats cannot change it, so no distinct pass is needed. ``unit`` and
+    ``year`` filter the scan; ``None`` keeps all.
     """
     if unit is not None:
         raw = raw.where(F.col("unit") == unit)
     if year is not None:
         raw = raw.where(F.col("study_year") == year)
-    df = with_clean_columns(raw)
-    order = F.struct(
-        (F.lit(1) - F.col("valid")).alias("invalid"),
-        F.col("value_clean").isNull().alias("missing"),
-        F.col("value_clean").alias("value"),
-        F.col("valid").alias("valid"),
-    )
-    best = df.groupBy("profile_id", F.col("ts_clean").alias("ts")).agg(F.min(order).alias("b"))
-    return best.select(
-        "profile_id", "ts", F.col("b.value").alias("value"), F.col("b.valid").alias("valid")
+    best = with_clean_columns(raw).groupBy("profile_id", F.col("ts_clean").alias("ts")).agg(
+        F.max("valid").alias("valid"),
+        F.min(F.when(F.col("valid") == 1, F.col("value_clean"))).alias("of_valid"),
+        F.min("value_clean").alias("of_all"),
     )
+    value = F.when(F.col("valid") == 1, F.col("of_valid")).otherwise(F.col("of_all"))
+    return best.select("profile_id", "ts", value.alias("value"), "valid")
 
 
 def cleaned_rows(raw: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from wattline.plans import demand as dm
 from wattline.plans import surveys as sv
 from wattline.plans.metering import raw_readings
 from wattline.sources.store import (
+    CSV_WRITE,
     default_store,
     list_dirs,
     path_exists,
@@ -44,8 +45,8 @@ REDUCED_SCHEMA = T.StructType([
 ])
 
 
-def _store(spark: SparkSession, store: str | None) -> str:
-    return (store or default_store(spark)).rstrip("/")
+def _store(spark: SparkSession, folder: str, store: str | None) -> str:
+    return (store or default_store(spark, folder)).rstrip("/")
 
 
 def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
@@ -64,20 +65,20 @@ def raw_readings_ingest(
 ) -> DataFrame:
     """Validate raw readings, quarantine bad rows, write the clean table by unit and study year.
 
-    Returns the clean rows of the study years present in the input, read back.
+    Both tables are partitioned by the input folder first, so one delivery never
+    replaces rows of another, and a rerun replaces its own. Returns the clean rows
+    of this input, read back.
     """
-    base = _store(spark, store)
-    raw = Tables(spark, folder).meter_readings
-    checked = rd.validate_readings(raw, config)
+    base = _store(spark, folder, store)
+    delivery = default_store(spark, folder).rsplit("/", 1)[1]
+    checked = rd.validate_readings(Tables(spark, folder).meter_readings, config).withColumn("delivery", F.lit(delivery))
     bad = checked.where(F.col("reject_reason").isNotNull())
-    write_partitioned(bad, f"{base}/readings_quarantine", ["reject_reason"])
-    good = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    clean = rd.clean_readings(good)
-    write_partitioned(clean, f"{base}/readings_clean", ["unit", "study_year"])
-    out = spark.read.parquet(f"{base}/readings_clean").where(
-        F.col("study_year").between(config.first_year, config.last_year)
-    )
-    return out.select(*rd.CLEAN_COLUMNS)
+    write_partitioned(bad, f"{base}/readings_quarantine", ["delivery", "reject_reason"])
+    good = checked.where(F.col("reject_reason").isNull()).drop("reject_reason", "delivery")
+    clean = rd.clean_readings(good).withColumn("delivery", F.lit(delivery))
+    path = f"{base}/readings_clean"
+    write_partitioned(clean, path, ["delivery", "unit", "study_year"])
+    return spark.read.schema(clean.schema).parquet(path).where(F.col("delivery") == delivery).select(*rd.CLEAN_COLUMNS)
 
 
 # Reduced readings ------------------------------------------------------------
@@ -98,7 +99,7 @@ def read_reduced(spark: SparkSession, path: str, width_minutes: int, fmt: str =
         data_fields = [f for f in REDUCED_SCHEMA.fields if f.name not in ("interval", "unit", "study_year")]
         df = spark.read.option("header", True).schema(T.StructType(data_fields)).csv(path)
     else:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(REDUCED_SCHEMA).parquet(path)
     df = df.withColumn("study_year", F.col("study_year").cast("int"))
     return df.where(F.col("interval") == interval_label(width_minutes)).select(*REDUCED_COLUMNS)
 
@@ -113,7 +114,7 @@ def reduced_readings_build(
     only the partitions it writes. Units or years without raw rows simply have
     no partition.
     """
-    path = f"{_store(spark, store)}/reduced_{fmt}"
+    path = f"{_store(spark, folder, store)}/reduced_{fmt}"
     write_partitioned(reduced(raw_readings(spark, folder, None, years), width_minutes), path,
                       ["interval", "unit", "study_year"], fmt)
     out = read_reduced(spark, path, width_minutes, fmt)
@@ -133,11 +134,12 @@ def reduced_readings_backfill(
     """Reduced readings for the requested units and years, building only what the store lacks.
 
     A partition is complete when its marker exists; markers are written after
-    the partition's data has been committed. Missing or partial partitions are
+    the partition's data has been committed, and only where there is data, so
+    readings that arrive later are still built. Missing or partial partitions are
     rebuilt whole in one job (dynamic overwrite replaces a partial one), so a
     stopped run resumes cleanly and a second run changes nothing.
     """
-    path = f"{_store(spark, store)}/reduced_parquet"
+    path = f"{_store(spark, folder, store)}/reduced_parquet"
     units = list(units or config.units)
     lo, hi = (config.first_year, config.last_year) if years is None else (int(years[0]), int(years[1]))
     wanted = [(u, y) for u in units for y in range(lo, hi + 1)]
@@ -154,8 +156,10 @@ def reduced_readings_backfill(
             & F.col("study_year").isin(*sorted({y for _, y in missing}))
         ).join(F.broadcast(pairs), ["unit", "study_year"], "left_semi")
         write_partitioned(reduced(raw, width_minutes), path, ["interval", "unit", "study_year"])
+        label = interval_label(width_minutes)
         for u, y in missing:
-            write_marker(spark, f"{markers}/unit={u}/study_year={y}/_DONE")
+            if path_exists(spark, f"{path}/interval={label}/unit={u}/study_year={y}"):
+                write_marker(spark, f"{markers}/unit={u}/study_year={y}/_DONE")
     if not path_exists(spark, path):
         return spark.createDataFrame([], REDUCED_SCHEMA).select(*REDUCED_COLUMNS)
     out = read_reduced(spark, path, width_minutes)
@@ -175,8 +179,9 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str) -> DataFram
     """
     incoming = rd.cleaned_rows(batch)
     if path_exists(spark, target):
-        days = incoming.select(F.to_date("ts").alias("day")).distinct()
-        current = spark.read.parquet(target).join(days, "day", "left_semi").select(*rd.CLEAN_COLUMNS)
+        # One value for each day, as literals, so that other days' files aren't read.
+        days = [row.day for row in incoming.select(F.to_date("ts").alias("day")).distinct().collect()]
+        current = spark.read.parquet(target).where(F.col("day").isin(days)).select(*rd.CLEAN_COLUMNS)
         incoming = current.unionByName(incoming)
     rows = rd.keep_latest(incoming).withColumn("day", F.to_date("ts"))
     staging = run_folder(spark, target.rsplit("/", 1)[0], "latest")
@@ -188,7 +193,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str) -> DataFram
 
 def readings_redelivery_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Maintain the readings table keeping, per channel and second, the latest delivery."""
-    target = f"{_store(spark, store)}/readings_latest"
+    target = f"{_store(spark, folder, store)}/readings_latest"
     merged = merge_latest(spark, Tables(spark, folder).meter_readings, target)
     return merged.select(*rd.CLEAN_COLUMNS)
 
@@ -198,13 +203,22 @@ def readings_redelivery_merge(spark: SparkSession, folder: str, store: str | Non
 DEMAND_TABLES = ("power", "period", "annual", "daytype", "seasonal")
 
 
-def _publish(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame:
-    """Write a demand table by study year as Parquet and CSV; return the Parquet copy read back."""
-    write_partitioned(df, f"{base}/{name}", ["study_year"])
-    stored = spark.read.parquet(f"{base}/{name}")
-    years = df.select("study_year").distinct()
-    write_partitioned(stored.join(years, "study_year", "left_semi"), f"{base}/csv/{name}", ["study_year"], "csv")
-    return stored
+def _publish(spark: SparkSession, df: DataFrame, base: str, name: str, years: list | None = None) -> tuple[DataFrame, list]:
+    """Write a demand table by study year as Parquet and CSV.
+
+    Returns the rows of ``years`` read back, and these years. Without them they are
+    taken from what this run wrote, as the first table of a build settles them.
+    """
+    path = f"{base}/{name}"
+    if years is None:
+        staging = run_folder(spark, base, name)
+        df.write.parquet(staging)
+        df = spark.read.parquet(staging)
+        years = [row.study_year for row in df.select("study_year").distinct().collect()]
+    write_partitioned(df, path, ["study_year"])
+    stored = spark.read.schema(df.schema).parquet(path).where(F.col("study_year").isin(years))
+    write_partitioned(stored, f"{base}/csv/{name}", ["study_year"], "csv")
+    return stored, years
 
 
 def demand_tables_build(
@@ -217,19 +231,12 @@ def demand_tables_build(
     starts from committed files rather than a long lineage. Returns the annual
     table of the built years.
     """
-    base = f"{_store(spark, store)}/demand/{interval}"
-    power = dm.channel_power(spark, folder, years, config)
-    built_years = power.select("study_year").distinct()
-    power = _publish(spark, power, base, "power").join(built_years, "study_year", "left_semi")
-    periods = _publish(spark, pw.period_power(power, interval, config), base, "period").join(
-        built_years, "study_year", "left_semi"
-    )
-    annual = _publish(spark, pw.annual_demand(periods, interval, config), base, "annual")
-    daytype = _publish(spark, pw.daytype_demand(power, config), base, "daytype").join(
-        built_years, "study_year", "left_semi"
-    )
-    _publish(spark, pw.seasonal_demand(daytype, config), base, "seasonal")
-    out = annual.join(built_years, "study_year", "left_semi")
+    base = f"{_store(spark, folder, store)}/demand/{interval}"
+    power, built = _publish(spark, dm.channel_power(spark, folder, years, config), base, "power")
+    periods, _ = _publish(spark, pw.period_power(power, interval, config), base, "period", built)
+    out, _ = _publish(spark, pw.annual_demand(periods, interval, config), base, "annual", built)
+    daytype, _ = _publish(spark, pw.daytype_demand(power, config), base, "daytype", built)
+    _publish(spark, pw.seasonal_demand(daytype, config), base, "seasonal", built)
     return out.select(
         "recorder_id", "profile_id_i", "study_year", "interval", "kw_mean", "kw_std", "kva_mean",
         "kva_std", "valid_hours", "interval_hours_sum", "valid_obs_ratio",
@@ -243,10 +250,9 @@ def read_demand_table(
     if name not in DEMAND_TABLES:
         raise ValueError(f"unknown demand table {name!r}")
     base = f"{store.rstrip('/')}/demand/{interval}"
-    path = f"{base}/{name}" if fmt == "parquet" else f"{base}/csv/{name}"
-    df = spark.read.parquet(path) if fmt == "parquet" else spark.read.option("header", True).option(
-        "inferSchema", True
-    ).csv(path)
+    df = spark.read.parquet(f"{base}/{name}")
+    if fmt == "csv":
+        df = spark.read.option("header", True).schema(df.schema).csv(f"{base}/csv/{name}")
     return df.where(F.col("study_year") == year)
 
 
@@ -269,7 +275,7 @@ def load_matrix_build(
     aggregate is ``sum``) and only then moved to its keyed path; a failed
     check raises and publishes nothing.
     """
-    base = _store(spark, store)
+    base = _store(spark, folder, store)
     path = load_matrix_path(base, years, interval, aggregate, unit, drop_zero)
     if path_exists(spark, path) and not overwrite:
         return spark.read.parquet(path)
@@ -303,9 +309,9 @@ def survey_features_build(
     A saved table for the same presets and years is read back with the
     table's known schema instead of being rebuilt, unless ``overwrite``.
     """
-    base = _store(spark, store)
+    base = _store(spark, folder, store)
     path = f"{base}/features/{'+'.join(presets)}_{int(years[0])}_{int(years[1])}"
     table = sv.survey_features(spark, folder, presets, years)
     if overwrite or not path_exists(spark, path):
-        table.write.mode("overwrite").option("header", True).csv(path)
+        table.write.mode("overwrite").options(**CSV_WRITE).csv(path)
     return spark.read.option("header", True).schema(table.schema).csv(path).orderBy("study_year", "profile_id")

@@ -25,7 +25,7 @@ def site_regions_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_regions(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Regions of every site point, saved as the site region table and read back."""
-    path = f"{store or default_store(spark)}/site_regions"
+    path = f"{store or default_store(spark, folder)}/site_regions"
     write_table(site_regions_table(spark, folder), path)
     return spark.read.parquet(path)
 

@@ -9,10 +9,13 @@ same on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Without these the writer trims spaces that belong to names.
+CSV_WRITE = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 STORE_CONF = "spark.wattline.store"
 
 
@@ -26,17 +29,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    # Only reached on a session with no shared folder configured (local runs).
+    if not sc.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="wattline-ckpt-"))
     return sc.getCheckpointDir()
 
 
-def default_store(spark: SparkSession) -> str:
+def default_store(spark: SparkSession, folder: str) -> str:
+    """The store for what is derived from the tables in ``folder``.
+
+    Each input folder has a store of its own, so nothing saved for one dataset is
+    ever returned for another.
+    """
+    fs, path = _fs(spark, folder)
+    key = hashlib.sha256(fs.makeQualified(path).toString().encode()).hexdigest()[:16]
     configured = spark.conf.get(STORE_CONF, None)
     if configured:
-        return configured.rstrip("/")
+        return f"{configured.rstrip('/')}/{key}"
     base = checkpoint_dir(spark).rstrip("/")
-    return base.rsplit("/", 1)[0] + "/wattline-store"
+    return f"{base.rsplit('/', 1)[0]}/wattline-store/{key}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -65,14 +76,18 @@ def list_dirs(spark: SparkSession, path: str) -> list:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by, fmt: str = "parquet") -> None:
-    """Write replacing only the partitions present in ``df`` (dynamic overwrite)."""
+    """Write replacing only the partitions present in ``df`` (dynamic overwrite).
+
+    Rows of a partition are brought together first, and large ones split, so the
+    number of files follows the data and not the number of tasks.
+    """
     writer = (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
     )
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_WRITE).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:
@@ -89,7 +104,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     """Write a whole table (Parquet, or CSV with a header)."""
     writer = df.write.mode(mode)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_WRITE).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:

@@ -15,13 +15,14 @@ about as many comparisons as it has members, and still no link is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.shared import keep_rows, numbered, partitions, staged, text_batches
+from wattline.llm.shared import keep_rows, numbered, staged, text_batches
 from wattline.llm.shingles import shingle_sets, spread
 
 SKETCH = 128
@@ -31,8 +32,9 @@ RARE = 30
 LISTS = 8
 # Pivots of each list in each round; only members still apart from one are compared.
 PIVOTS = (1, 4, 16)
-# Members of a list that one comparison takes from either side, about.
-BLOCK = 128
+# Members of a list that travel together, about, and how many are compared at once.
+BLOCK = 512
+TILE = 128
 # Standard errors that an estimate may lie below the threshold.
 ERRORS = 4.0
 
@@ -81,11 +83,11 @@ def _lists(classes: DataFrame) -> DataFrame:
     values = classes.select("row", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     own = values.join(shared, "value").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("own"))
-    size = F.least(F.size("sketch"), F.lit(LISTED))
+    size = F.least("n", F.lit(LISTED)).cast("int")
     alone = size - F.size("own")
     room = F.greatest(F.ceil(size * F.lit(RARE / LISTED)).cast("int") - alone, F.lit(0))
     rare = F.transform(F.slice("own", F.lit(1), room), lambda x: x["value"])
-    kept = classes.select("row", "n", "sketch").join(own, "row")
+    kept = classes.select("row", "n").join(own, "row")
     return kept.select("row", F.explode(F.slice(F.sort_array(rare), 1, LISTS)).alias("value"))
 
 
@@ -141,11 +143,16 @@ def _possible(value: int, a: pa.StructArray, b: pa.StructArray, threshold: float
     return keep & (both >= (threshold - ERRORS * error) * union - 1e-6)
 
 
+def _tiles(block: pa.StructArray) -> list[pa.StructArray]:
+    return [block.slice(at, TILE) for at in range(0, len(block), TILE)]
+
+
 def _pairs_apart(lists: DataFrame, labels: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) with different labels in a list that may be similar.
 
     All that don't have the list's most common label are compared with the whole
-    list, block by block, so a long list spreads over many tasks.
+    list, block by block, so a long list spreads over many tasks. Only these few are
+    sent to every block; the list itself is sent once.
     """
     now = lists.join(labels, "row")
     parts = now.groupBy("value", "label").count()
@@ -154,21 +161,24 @@ def _pairs_apart(lists: DataFrame, labels: DataFrame, classes: DataFrame, thresh
     ).where("parts > 1").select("value", "most", "all")
     own = lists.groupBy("row").agg(F.collect_list("value").alias("own"))
     members = staged(now.join(open_lists, "value").join(classes, "row").join(own, "row"), "open-lists")
-    block = F.pmod(F.xxhash64("row"), F.ceil(F.col("all") / BLOCK))
+    blocks = F.ceil(F.col("all") / BLOCK)
+    block = F.pmod(F.xxhash64("row"), blocks)
     member = F.struct("row", "label", "n", "sketch", "own")
-    whole = members.groupBy("value", block.alias("block")).agg(F.collect_list(member).alias("b")).drop("block")
-    rest = members.where("label <> most").groupBy("value", block.alias("block")).agg(F.collect_list(member).alias("a")).drop("block")
+    whole = members.groupBy("value", block.alias("block")).agg(F.collect_list(member).alias("b"))
+    rest = members.where("label <> most").groupBy("value", blocks.alias("blocks"), block.alias("part")).agg(F.collect_list(member).alias("a"))
+    rest = rest.select("value", "a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: tuple[list, list] = ([], [])
-            for value, a, b in zip(*batch.columns):
-                at = np.nonzero(_possible(value.as_py(), a.values, b.values, threshold))
-                for side, block, rows in zip(found, (a.values, b.values), at):
-                    side.append(block.field("row").to_numpy()[rows])
+            for value, all_a, all_b in zip(*batch.columns):
+                for a, b in product(_tiles(all_a.values), _tiles(all_b.values)):
+                    at = np.nonzero(_possible(value.as_py(), a, b, threshold))
+                    for side, tile, rows in zip(found, (a, b), at):
+                        side.append(tile.field("row").to_numpy()[rows])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in found], names=["a", "b"])
 
-    pairs = rest.join(whole, "value").select("value", "a", "b").repartition(partitions(lists.sparkSession))
+    pairs = rest.join(whole, ["value", "block"]).select("value", "a", "b")
     return pairs.mapInArrow(compare, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

@@ -14,6 +14,8 @@ CASES = {
     "daily_energy": (metering.daily_energy, metering.DAILY_ENERGY_SQL),
     "period_gap_fill": (metering.period_gap_fill, metering.PERIOD_GAP_FILL_SQL),
     "one_reading_per_slot": (metering.one_reading_per_slot, metering.ONE_READING_PER_SLOT_SQL),
+    "dead_circuit_runs": (metering.dead_circuit_runs, metering.DEAD_CIRCUIT_RUNS_SQL),
+    "hourly_load_filled": (metering.hourly_load_filled, metering.HOURLY_LOAD_FILLED_SQL),
     "channel_outages": (metering.channel_outages, metering.CHANNEL_OUTAGES_SQL),
     "readings_quality_report": (metering.readings_quality_report, metering.READINGS_QUALITY_REPORT_SQL),
     "late_arrival_report": (metering.late_arrival_report, metering.LATE_ARRIVAL_REPORT_SQL),

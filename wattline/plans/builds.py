@@ -298,6 +298,11 @@ def load_matrix_build(
     return spark.read.parquet(path)
 
 
+def load_matrix_build_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved monthly matrix of summed current; sums have no range to keep to."""
+    return load_matrix_build(spark, folder, aggregate="sum")
+
+
 # Survey features -------------------------------------------------------------------
 
 def survey_features_build(

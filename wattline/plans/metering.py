@@ -14,6 +14,7 @@ from wattline.config import DEFAULT_CONFIG, StudyConfig
 from wattline.operators import coverage as cov
 from wattline.operators import loadshapes as ls
 from wattline.operators import readings as rd
+from wattline.operators import series as se
 from wattline.operators import sketches as sk
 from wattline.sources.tables import Tables
 
@@ -83,6 +84,16 @@ def one_reading_per_slot(spark: SparkSession, folder: str, unit: str = "A", year
     return rd.one_reading_per_slot(raw_readings(spark, folder), unit, year)
 
 
+def dead_circuit_runs(spark: SparkSession, folder: str, unit: str = "A", least_hours: int = 24) -> DataFrame:
+    """Stretches of a day or more in which a channel reads exactly zero."""
+    return se.dead_circuit_runs(raw_readings(spark, folder, unit), least_hours)
+
+
+def hourly_load_filled(spark: SparkSession, folder: str, unit: str = "A") -> DataFrame:
+    """Hourly series without gaps, filled from the channel's typical days."""
+    return se.hourly_load_filled(raw_readings(spark, folder, unit))
+
+
 def channel_outages(spark: SparkSession, folder: str, threshold_minutes: float = 30.0) -> DataFrame:
     """Gaps between consecutive readings of a channel longer than the threshold."""
     return rd.channel_outages(raw_readings(spark, folder), threshold_minutes)
@@ -321,3 +332,45 @@ COVERAGE_BY_PROFILE_SQL = "WITH " + COVERAGE_CTE_SQL + "\nSELECT profile_id, CAS
 COVERAGE_SUMMARY_SQL = "WITH " + COVERAGE_CTE_SQL + """
 SELECT (SELECT 100.0 * avg(CASE WHEN coverage > 0.95 THEN 1.0 ELSE 0.0 END) FROM by_profile) AS pct_profiles,
        (SELECT 100.0 * avg(CASE WHEN coverage > 0.95 THEN 1.0 ELSE 0.0 END) FROM by_time) AS pct_hours"""
+
+DEAD_CIRCUIT_RUNS_SQL = "WITH " + CLEAN_READINGS_SQL + """,
+hours AS (
+  SELECT profile_id, study_year, date_trunc('hour', ts) AS slot, min(value) = 0 AND max(value) = 0 AS dead
+  FROM clean WHERE unit = 'A' GROUP BY profile_id, study_year, date_trunc('hour', ts) HAVING count(value) > 0
+),
+numbered AS (
+  SELECT *, max(slot) OVER (PARTITION BY profile_id, study_year) AS last_slot,
+         row_number() OVER (PARTITION BY profile_id, study_year ORDER BY slot)
+         - row_number() OVER (PARTITION BY profile_id, study_year, dead ORDER BY slot) AS run
+  FROM hours
+)
+SELECT profile_id, study_year, min(slot) AS run_start, max(slot) AS run_end, count(*) AS n_hours,
+       max(slot) = max(last_slot) AS open_end
+FROM numbered WHERE dead GROUP BY profile_id, study_year, run HAVING count(*) >= 24"""
+
+HOURLY_LOAD_FILLED_SQL = "WITH " + CLEAN_READINGS_SQL + """,
+h AS (
+  SELECT recorder_id, profile_id, study_year, date_trunc('hour', ts) AS slot,
+         avg(CASE WHEN value BETWEEN 0 AND 1000 THEN value END) AS value, min(valid) AS valid
+  FROM clean WHERE unit = 'A' GROUP BY recorder_id, profile_id, study_year, date_trunc('hour', ts)
+  HAVING count(CASE WHEN value BETWEEN 0 AND 1000 THEN value END) > 0
+),
+m AS (
+  SELECT profile_id, study_year, slot, avg(CASE WHEN valid = 1 THEN value END) AS value,
+         date_trunc('month', slot) AS month, greatest(isodow(slot), 5) AS kind, hour(slot) AS hh
+  FROM h GROUP BY profile_id, study_year, slot
+),
+grid AS (
+  SELECT profile_id, study_year, unnest(generate_series(min(slot), max(slot), INTERVAL 1 HOUR)) AS ts
+  FROM m GROUP BY profile_id, study_year
+),
+days AS (SELECT profile_id, study_year, month, kind, hh, avg(value) AS value FROM m GROUP BY ALL),
+hours AS (SELECT profile_id, study_year, hh, avg(value) AS value FROM m GROUP BY ALL)
+SELECT g.profile_id, g.study_year, g.ts, coalesce(m.value, d.value, o.value) AS value,
+       CASE WHEN m.value IS NOT NULL THEN 'measured' WHEN d.value IS NOT NULL THEN 'day_type'
+            WHEN o.value IS NOT NULL THEN 'hour' ELSE 'none' END AS source
+FROM grid g
+LEFT JOIN m ON m.profile_id = g.profile_id AND m.study_year = g.study_year AND m.slot = g.ts
+LEFT JOIN days d ON d.profile_id = g.profile_id AND d.study_year = g.study_year AND d.hh = hour(g.ts)
+  AND d.month = date_trunc('month', g.ts) AND d.kind = greatest(isodow(g.ts), 5)
+LEFT JOIN hours o ON o.profile_id = g.profile_id AND o.study_year = g.study_year AND o.hh = hour(g.ts)"""

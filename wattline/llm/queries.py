@@ -111,10 +111,4 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's ids stand in the token files, and their checksum."""
     path = shared_path(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents"), path, tokenizer_file())
-    # Four bytes for each id, the lowest first.
-    as_bytes = F.transform("ids", lambda i: F.concat(*(
-        F.substring(F.hex(F.shiftright(i, shift).bitwiseAND(F.lit(255)) + F.lit(256)), 2, 2) for shift in (0, 8, 16, 24)
-    )))
-    return read_token_files(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), F.crc32(F.unhex(F.array_join(as_bytes, ""))).alias("ids_crc32")
-    )
+    return read_token_files(spark, path, with_ids=False).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -257,10 +257,12 @@ def write_token_files(
     ordered.mapInArrow(run, "value binary").select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each document of the files under ``path``: doc_id, start, and its ids.
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """Each document of the files under ``path``: doc_id, start, n_tokens, ids_crc32, ids.
 
-    ``start`` is the number of ids of all documents before it.
+    ``start`` is the number of ids of all documents before it, ``ids_crc32`` the CRC-32
+    of its decoded ids as little-endian 32-bit numbers. Without ``with_ids`` the ids are
+    decoded and checked all the same, but ``ids`` is null.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,13 +270,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for content in batch.column(0):
                 partition, number, docs, sizes, ids = read_file(content.as_py())
                 ends = np.concatenate([[0], np.cumsum(sizes)])
+                as_bytes = memoryview(ids.astype("<u4").tobytes())
                 for at in range(0, len(docs), 1000):
                     own = ends[at : at + 1001]
-                    lists = pa.ListArray.from_arrays(pa.array(own - own[0], pa.int32()), pa.array(ids[own[0] : own[-1]], pa.int32()))
-                    n = len(lists)
+                    n = len(own) - 1
+                    sums = [zlib.crc32(as_bytes[4 * a : 4 * b]) for a, b in zip(own[:-1].tolist(), own[1:].tolist())]
+                    lists = pa.nulls(n, pa.list_(pa.int32()))
+                    if with_ids:
+                        lists = pa.ListArray.from_arrays(pa.array(own - own[0], pa.int32()), pa.array(ids[own[0] : own[-1]], pa.int32()))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([partition] * n), pa.array([number] * n), pa.array(docs[at : at + n], pa.int64()), pa.array(own[:-1]), lists],
-                        names=["partition", "number", "doc_id", "place", "ids"],
+                        [pa.array([partition] * n), pa.array([number] * n), pa.array(docs[at : at + n], pa.int64()), pa.array(own[:-1]),
+                         pa.array(np.diff(own)), pa.array(sums, pa.int64()), lists],
+                        names=["partition", "number", "doc_id", "place", "n_tokens", "ids_crc32", "ids"],
                     )
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,7 +296,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     starts = files.mapInArrow(totals, "partition long, number long, n long").select(
         "partition", "number", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")
     )
-    found = files.mapInArrow(run, "partition long, number long, doc_id long, place long, ids array<int>")
+    found = files.mapInArrow(run, "partition long, number long, doc_id long, place long, n_tokens long, ids_crc32 long, ids array<int>")
     return found.join(F.broadcast(starts), ["partition", "number"]).select(
-        "doc_id", (F.col("before") + F.col("place")).alias("start"), "ids"
+        "doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32", "ids"
     )

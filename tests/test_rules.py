@@ -15,6 +15,7 @@ from wattline.operators import households as hh
 from wattline.operators import loadshapes as ls
 from wattline.operators import power as pw
 from wattline.operators import readings as rd
+from wattline.operators import series as se
 from wattline.sources.tables import SCHEMAS
 
 READING = SCHEMAS["meter_readings"]
@@ -209,3 +210,28 @@ def test_latest_delivery_is_batch_order_free(spark):
     first, second = spark.createDataFrame(rows[1:], READING), spark.createDataFrame(rows[:1], READING)
     staged = rd.keep_latest(rd.keep_latest(rd.cleaned_rows(first)).unionByName(rd.cleaned_rows(second)))
     assert sorted(map(tuple, staged.collect())) == once
+
+
+def test_dead_runs_span_missing_hours_and_end_with_use(spark):
+    hours = lambda day, span, value: [(1, datetime(2012, 3, day, h, 5), value, "N") for h in span]
+    # A day of zeros with a gap in it, one hour of use, and zeros to the end.
+    rows = hours(1, range(0, 24, 2), 0.0) + hours(2, range(12), 0.0) + hours(2, [12], 1.0) + hours(3, range(5), 0.0)
+    raw = readings(spark, rows + rows[:3] + [(1, datetime(2012, 3, 3, 4, 10), None, "Y")])
+    (run,) = se.dead_circuit_runs(raw).collect()
+    assert (run.run_start, run.run_end) == (datetime(2012, 3, 1), datetime(2012, 3, 2, 11))
+    assert run.n_hours == 24 and not run.open_end
+    assert [r.open_end for r in se.dead_circuit_runs(raw, 5).orderBy("run_start").collect()] == [False, True]
+
+
+def test_missing_hours_take_the_mean_of_like_days(spark):
+    raw = readings(spark, [
+        (1, datetime(2012, 3, 5, 7, 5), 2.0, "Y"), (1, datetime(2012, 3, 6, 7, 5), 4.0, "Y"),  # Monday, Tuesday
+        (1, datetime(2012, 3, 7, 7, 5), 5000.0, "Y"), (1, datetime(2012, 3, 8, 7, 5), 9.0, "N"),
+        (1, datetime(2012, 3, 10, 8, 5), 1.0, "Y"),  # Saturday
+    ])
+    got = {r.ts: (r.value, r.source) for r in se.hourly_load_filled(raw).collect()}
+    assert len(got) == 5 * 24 + 2
+    assert got[datetime(2012, 3, 5, 7)] == (2.0, "measured")
+    assert got[datetime(2012, 3, 7, 7)] == got[datetime(2012, 3, 8, 7)] == (3.0, "day_type")
+    assert got[datetime(2012, 3, 10, 7)] == (3.0, "hour") and got[datetime(2012, 3, 7, 8)] == (1.0, "hour")
+    assert got[datetime(2012, 3, 7, 9)] == (None, "none")

@@ -33,6 +33,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNITS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 KNOWN_UNITS = 1_000_000
 LONG_PIECE = 64
+DECODED_ROWS = 500
 NEVER = np.int64(1) << 40
 
 
@@ -290,8 +291,10 @@ def decode(rows: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(tokenizer_file)
-        for batch in batches:
-            texts = [vocab.decode(ids.as_py() or []) for ids in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*names, text_col])
+        for whole in batches:
+            for start in range(0, whole.num_rows, DECODED_ROWS):
+                batch = whole.slice(start, DECODED_ROWS)
+                texts = [vocab.decode(ids.as_py() or []) for ids in batch.column(at)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*names, text_col])
 
     return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField(text_col, T.StringType())]))

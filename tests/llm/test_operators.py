@@ -222,6 +222,21 @@ def test_fingerprints_of_edited_texts_are_alike(docs, rows, empty):
     assert fingerprints.with_next(fingerprints.fingerprints(empty), ["text"]).count() == 0
 
 
+def test_fingerprints_find_a_passage_wherever_it_stands(spark):
+    rng = random.Random(6)
+    # Made-up texts without spaces, in Han characters and in letters.
+    signs = ["".join(map(chr, range(0x4E00, 0x5200))), "abcdefghijklmnopqrstuvwxyz0123456789"]
+    texts = []
+    for known in signs:
+        passage = "".join(rng.choices(known, k=17))
+        texts += [(known[0], "".join(rng.choices(known, k=30 + moved)) + passage + "".join(rng.choices(known, k=30))) for moved in range(9)]
+    found = spark.createDataFrame(texts, "kind string, text string").select("kind", fingerprints.winnowed(fingerprints.F.col("text"))["hash"].alias("hashes"))
+    common = {}
+    for r in found.collect():
+        common[r.kind] = common.get(r.kind, set(r.hashes)) & set(r.hashes)
+    assert len(common) == 2 and all(common.values())
+
+
 def test_languages_are_told_apart(spark, docs):
     rng = random.Random(8)
     kinds = {"xx": ["kala", "mato", "pilo", "sata"], "yy": ["strunz", "brecht", "schlimp", "grolf"]}

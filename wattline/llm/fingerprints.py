@@ -1,9 +1,11 @@
 """Document fingerprints by winnowing, in Spark SQL functions only.
 
-A text is cut into words of at most six characters. Every run of three words has a
-hash, and of every eight neighbouring hashes the smallest is kept, the rightmost of
-equal ones. So two texts that share a run of ten words share a fingerprint, and the
-kept positions tell where.
+A word of fewer than eight characters is one gram. In longer words, and in text without
+spaces, a gram of eight characters starts at each one, so that it doesn't matter where
+a passage stands. Every run of three grams has a hash, and of every eight neighbouring
+hashes the smallest is kept, the rightmost of equal ones. So two texts that share ten
+whole words, or 17 characters without a space, share a fingerprint, and the kept
+positions tell where.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from wattline.llm.shared import numbered
 RUN = 3
 # Each doubling of the window is one pass over the hashes: 2 ** 3 = 8.
 DOUBLINGS = 3
-WORDS = r"([^\s]{1,6})"
+GRAMS = r"(?=(\S{8}|(?<!\S)\S{1,7}(?!\S)))\S"
 # The lower bits of a number hold the position, the upper ones the hash.
 POSITIONS = 1 << 28
 
@@ -40,15 +42,15 @@ def _lower(a: Column, b: Column) -> Column:
 
 
 def winnowed(text: Column) -> Column:
-    """The kept hashes of ``text`` in order: an array of (hash, position), positions in words.
+    """The kept hashes of ``text`` in order: an array of (hash, position), positions in grams.
 
-    Windows at the end of a text are shorter. Texts of fewer than three words have
+    Windows at the end of a text are shorter. Texts of fewer than three grams have
     one hash of them all; null texts and texts without words have none.
     """
-    words = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORDS)), lambda word: F.xxhash64(word))
-    runs = _let(words, lambda w: F.zip_with(
-        _neighbours(w, 1, _joint),
-        F.slice(w, F.lit(RUN), F.greatest(F.size(w) - (RUN - 1), F.lit(0))), _joint,
+    grams = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(GRAMS)), lambda gram: F.xxhash64(gram))
+    runs = _let(grams, lambda g: F.zip_with(
+        _neighbours(g, 1, _joint),
+        F.slice(g, F.lit(RUN), F.greatest(F.size(g) - (RUN - 1), F.lit(0))), _joint,
     ))
     runs = _let(runs, lambda r: F.slice(r, F.lit(1), F.greatest(F.size(r) - (RUN - 1), F.least(F.size(r), F.lit(1)))))
     # Of equal hashes the one further right gives the smaller number.

@@ -209,6 +209,18 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert html_text.main_text("plain &amp; simple") == "plain & simple"
 
 
+def test_names_and_forms_around_the_main_text_do_not_hide_it():
+    text = "<h1>Title</h1><p>A first paragraph that is long enough.</p><p>A second paragraph, just as long.</p>"
+    want = "Title\n\nA first paragraph that is long enough.\n\nA second paragraph, just as long."
+    side = "<nav><a href=/>Home</a></nav><div class='sidebar'><a href=/b>Another page</a></div>"
+    thread = f"<div id='comments'>{'<p>I liked this text a lot, thanks for it.</p>' * 4}</div>"
+    for start, end in (("<div class='content has-sidebar'>", "</div>"), ("<div id='no-sidebar'>", "</div>"), ("<form action=/page.aspx>", "</form>"), ("<div class='ad-free'>", "</div>")):
+        for inner in (text, f"<article>{text}</article>", f"<main class='content'>{text}</main>"):
+            assert html_text.main_text(f"<body>{start}{side}<div>{inner}</div>{end}<footer>End</footer></body>") == want
+    for inner in (f"<article>{text}</article>", f"<div>{text}</div>"):
+        assert html_text.main_text(f"<body>{side}{inner}{thread}<form>Search this site</form></body>") == want
+
+
 def test_fingerprints_of_edited_texts_are_alike(docs, rows, empty):
     found = fingerprints.with_next(fingerprints.fingerprints(docs), ["doc_id", "prints"]).select(
         "doc_id", "text", "prints", "next_doc_id", fingerprints.likeness(*map(lambda n: fingerprints.F.col(n), ("prints", "prints"))).alias("same")

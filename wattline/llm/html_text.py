@@ -4,6 +4,10 @@ Every element gets a density: its characters for each tag, lowered where the tex
 or the tags are links. The element whose children have the highest sum of
 densities holds the article. The lowest density on its path up to the body is the
 threshold for what stands beside that path and belongs to the text, too.
+
+Menus, side bars, adverts and the like are left out before that. Names and forms are
+weak signs of them, as a wrapper of the whole page may be a form or have the class
+"has-sidebar". So they don't count where an element holds the article or most text.
 """
 
 from __future__ import annotations
@@ -31,13 +35,17 @@ BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-# Elements that never hold an article's text, and words in class, id or role that say so.
-ASIDE = set("head nav footer aside form menu button select dialog".split())
+# Elements that never hold an article's text, and words in class, id or role that hint at it.
+ASIDE = set("head nav footer aside menu button select dialog".split())
 NAMES = set(
     "ad ads advert adverts advertisement banner sponsor sponsored promo menu nav navbar navigation sidebar breadcrumb breadcrumbs "
     "footer comment comments disqus cookie cookies consent notice newsletter subscribe popup modal share social related "
     "contentinfo complementary search pagination".split()
 )
+COMMENTS = {"comment", "comments", "disqus"}
+# The share of a page's text, links left out, above which names and forms don't count. The
+# higher one is for comments and beside an article, where long threads and notices occur.
+MOST, NEARLY_ALL = 0.5, 0.9
 LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 # What a start tag ends if it is still open.
 ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -49,7 +57,7 @@ class _Page:
     def __init__(self, html: str):
         self.tags, self.parent, self.last = ["body"], [-1], [0]
         self.chars, self.link_chars, self.inner, self.links = [0], [0], [0], [0]
-        self.aside = [False]
+        self.aside, self.hinted, self.thread = [False], [False], [False]
         self.texts: list[tuple[int, str | None]] = []  # None ends a block
         self.open, self.count = [0], Counter()
         at = 0
@@ -62,6 +70,7 @@ class _Page:
         while len(self.open) > 1:
             self._close()
         self.last[0] = len(self.tags) - 1
+        self._set_aside()
         for node in range(len(self.tags) - 1, 0, -1):
             if not self.aside[node]:
                 up = self.parent[node]
@@ -70,6 +79,20 @@ class _Page:
                 self.inner[up] += self.inner[node] + 1
                 self.links[up] += self.links[node] + (self.tags[node] == "a")
 
+    def _set_aside(self) -> None:
+        """Mark what doesn't belong to the article, with all that stands in it."""
+        plain = [0 if aside else chars - linked for aside, chars, linked in zip(self.aside, self.chars, self.link_chars)]
+        articles = [int(name in ("article", "main") and not hinted) for name, hinted in zip(self.tags, self.hinted)]
+        for node in range(len(self.tags) - 1, 0, -1):
+            if not self.aside[node]:
+                plain[self.parent[node]] += plain[node]
+                articles[self.parent[node]] += articles[node]
+        for node in range(1, len(self.tags)):
+            if self.hinted[node] and self.tags[node] not in ("article", "main") and not articles[node]:
+                least = NEARLY_ALL if self.thread[node] or articles[0] else MOST
+                self.aside[node] = self.aside[node] or plain[node] <= least * plain[0]
+            self.aside[node] = self.aside[node] or self.aside[self.parent[node]]
+
     def _text(self, text: str) -> None:
         if text:
             text = unescape(text)
@@ -107,13 +130,14 @@ class _Page:
         node, up = len(self.tags), self.open[-1]
         words = {w for m in LABELS.finditer(rest) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if rest else set()
         page_header = name == "header" and not (self.count["article"] or self.count["main"])
-        hidden = name not in ("article", "main") and not NAMES.isdisjoint(words)
         self.tags.append(name)
         self.parent.append(up)
         self.last.append(node)
         for column in (self.chars, self.link_chars, self.inner, self.links):
             column.append(0)
-        self.aside.append(self.aside[up] or name in ASIDE or page_header or hidden)
+        self.aside.append(self.aside[up] or name in ASIDE or page_header)
+        self.hinted.append(name == "form" or not NAMES.isdisjoint(words))
+        self.thread.append(not COMMENTS.isdisjoint(words))
         self.open.append(node)
         self.count[name] += 1
         if name in BLOCKS:

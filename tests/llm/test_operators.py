@@ -127,6 +127,50 @@ def test_repeated_passages_equal_a_scan_in_order(docs, rows, empty):
     assert passages.remove_repeats(empty).count() == 0
 
 
+def without_repeats(texts):
+    """What is left of each text, by looking up every string of 100 bytes."""
+    seen, out = set(), []
+    for data in texts:
+        end, kept = 0, bytearray()
+        for at in range(len(data)):
+            part = data[at : at + 100]
+            if len(part) == 100 and part in seen:
+                end = at + 100
+            seen.add(part)
+            if at >= end:
+                kept.append(data[at])
+        out.append(bytes(kept))
+    return out
+
+
+def test_a_line_in_very_many_texts_is_compared_string_by_string(spark):
+    rng = random.Random(9)
+    # Made-up texts around one line; every tenth one repeats more than the line.
+    line, more = ("".join(rng.choices("abcdefgh ", k=size)) for size in (90, 30))
+    around = lambda: "".join(rng.choices("ijklmnop ", k=90))
+    texts = [around() + line + (more if i % 10 == 0 else "") + around() for i in range(2 * passages.CROWD)]
+    path = shared_path(spark, "lines")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(path)
+    found = {r.doc_id: bytes(r.kept) for r in passages.remove_repeats(spark.read.parquet(path)).collect()}
+    assert [found[i] for i in range(len(texts))] == without_repeats([text.encode() for text in texts])
+    segments = passages._find_segments([passages.pa.RecordBatch.from_pydict({"text": texts, "doc": range(len(texts)), "row": range(len(texts))})])
+    assert passages.CROWDED in {anchor for batch in passages._settle(segments) for anchor in batch.column("anchor").to_pylist()}
+
+
+def test_anchors_are_compared_without_holding_all_of_them():
+    rng, read = random.Random(10), []
+
+    def batches():
+        for anchor in range(1, 41, 2):
+            read.append(anchor)
+            segments = [rng.randbytes(180) for _ in range(500)]
+            columns = {"anchor": [anchor] * 500, "doc": range(500), "row": range(500), "start": [0] * 500, "segment": segments}
+            yield passages.pa.RecordBatch.from_pydict(columns)
+
+    next(passages._compare(batches()))
+    assert len(read) < 10
+
+
 def test_suffixes_are_sorted_by_depth():
     data = np.frombuffer(b"abracadabra" * 30 + b"banana" * 20, dtype=np.uint8)
     order = passages.suffix_order(data, 100)

@@ -7,9 +7,12 @@ wherever they stand, and neighbouring strings with one anchor travel as a segmen
 
 Segments that are equal as a whole are settled by their digests. For anchors with
 different segments, the shard sorts all suffixes of the segments, takes the common
-prefix of neighbours, and so finds each string's first place. Shards are kept to a
-few hundred kilobytes; if an anchor needs several, each one's sorted strings are
-looked up in the others by binary search.
+prefix of neighbours, and so finds each string's first place. A shard holds whole
+anchors and is kept to a few hundred kilobytes.
+
+A short line that many texts share, with other text around it, gives one anchor more
+different segments than that. Their strings are dealt out one by one, by a digest of
+all their bytes, so no task has to hold what stands around such a line.
 """
 
 from __future__ import annotations
@@ -27,6 +30,10 @@ from wattline.llm.shingles import BASE, powers, spread
 LENGTH = 100
 RUN = 20
 SHARD_BYTES = 1 << 19
+# Characters whose strings are hashed at once, which takes about a hundred bytes for each.
+HASHED_CHARS = 1 << 20
+# Different segments of an anchor that are compared in one shard; each has 180 bytes at most.
+CROWD = 2000
 PLACE = (1 << 28) - 1
 
 
@@ -108,40 +115,23 @@ def _first_places(data: np.ndarray, valid: np.ndarray, age: np.ndarray) -> tuple
     return order[again := np.lexsort((age[order], group))], group[again]
 
 
-def _repeated(texts: list[bytes], ages: np.ndarray) -> list[np.ndarray]:
+def _repeated(texts: list[bytes]) -> list[np.ndarray]:
     """For segments in order of age, the places where a string starts that isn't its first."""
-    shards, start, size = [], 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > SHARD_BYTES:
-            shards.append((start, i))
-            start, size = i, 0
-        size += len(text)
-    shards.append((start, len(texts)))
-    out, earlier = [], []
-    for start, end in shards:
-        part = texts[start:end]
-        data = np.frombuffer(b"".join(part), dtype=np.uint8)
-        sizes = np.array([len(text) for text in part])
-        offsets = np.cumsum(sizes) - sizes
-        owner = np.repeat(np.arange(len(part)), sizes)
-        valid = np.arange(len(data)) + LENGTH <= (offsets + sizes)[owner]
-        places, group = _first_places(data, valid, np.arange(len(data)))
-        first = np.append(True, group[1:] != group[:-1])
-        gone = np.zeros(len(data), dtype=bool)
-        gone[places[~first]] = True
-        if len(shards) > 1:
-            strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[places[first]]
-            own = np.ascontiguousarray(strings).view(f"S{LENGTH}").ravel()
-            for known in earlier:
-                at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                gone[places[first][known[at] == own]] = True
-            earlier.append(own)
-        out += [gone[o : o + n] for o, n in zip(offsets.tolist(), sizes.tolist())]
-    return out
+    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    sizes = np.array([len(text) for text in texts])
+    offsets = np.cumsum(sizes) - sizes
+    valid = np.arange(len(data)) + LENGTH <= np.repeat(offsets + sizes, sizes)
+    places, group = _first_places(data, valid, np.arange(len(data)))
+    gone = np.zeros(len(data), dtype=bool)
+    gone[places[1:][group[1:] == group[:-1]]] = True
+    return [gone[o : o + n] for o, n in zip(offsets.tolist(), sizes.tolist())]
 
 
 SEGMENT = "anchor long, digest long, doc long, row long, start long, size long, cut boolean"
 CUT = "row long, start long, size long, anchor long"
+STRING = "digest long, other long, doc long, row long, start long"
+# In place of an anchor: what is settled, and what is compared string by string. Anchors are odd.
+SETTLED, CROWDED = 0, 2
 
 
 def _as_batch(columns: list[np.ndarray], schema: str) -> pa.RecordBatch:
@@ -151,7 +141,7 @@ def _as_batch(columns: list[np.ndarray], schema: str) -> pa.RecordBatch:
 
 def _find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(text, doc, row) as segments; repeats within a batch are cut at once."""
-    for batch in text_batches(batches, 0):
+    for batch in text_batches(batches, 0, HASHED_CHARS):
         texts = [(text or "").encode() for text in batch.column(0).to_pylist()]
         data = np.frombuffer(b"".join(texts), dtype=np.uint8)
         offsets = np.cumsum([0, *map(len, texts)])
@@ -172,7 +162,7 @@ def _find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments by anchor as cuts (anchor 0), and those to compare by their bytes."""
+    """Segments by anchor as cuts (SETTLED), and those to compare by their bytes."""
     parts = list(batches)
     if not parts:
         return
@@ -187,23 +177,73 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # All first segments of an anchor with different ones are compared.
     open_anchors = np.unique(anchor[different])
     compare = ~later & np.isin(anchor, open_anchors)
+    anchors, counts = np.unique(anchor[compare], return_counts=True)
+    crowded = compare & np.isin(anchor, anchors[counts > CROWD])
     found = later | compare
-    yield _as_batch([row[found], start[found], size[found], np.where(later, 0, anchor | 1)[found]], CUT)
+    yield _as_batch([row[found], start[found], size[found], np.select([later, crowded], [SETTLED, CROWDED], anchor | 1)[found]], CUT)
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of ``batches``, sorted by anchor, in lists that hold whole anchors."""
+    shard, size = [], 0
+    for batch in batches:
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            if size > SHARD_BYTES and row[0] != shard[-1][0]:
+                yield shard
+                shard, size = [], 0
+            shard.append(row)
+            size += len(row[4])
+    if shard:
+        yield shard
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, doc, row, start, segment) as the cuts that sorting suffixes finds."""
-    rows = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))]
-    if not rows:
-        return
-    rows.sort(key=lambda r: (r[1] is not None, r[1] or 0, r[2], r[3]))
-    found: tuple[list, list, list] = ([], [], [])
-    for (_, _, row, start, _), gone in zip(rows, _repeated([r[4] for r in rows], np.arange(len(rows)))):
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]]).astype(np.int8)))
-        for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-            for column, value in zip(found, (row, start + a, b - a + LENGTH - 1)):
-                column.append(value)
-    yield _as_batch([np.array(c, dtype=np.int64) for c in (*found, [0] * len(found[0]))], CUT)
+    """(anchor, doc, row, start, segment) by anchor and age as the cuts that sorting suffixes finds."""
+    for rows in _shards(batches):
+        found: tuple[list, list, list] = ([], [], [])
+        for (_, _, row, start, _), gone in zip(rows, _repeated([r[4] for r in rows])):
+            edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]]).astype(np.int8)))
+            for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
+                for column, value in zip(found, (row, start + a, b - a + LENGTH - 1)):
+                    column.append(value)
+        yield _as_batch([np.array(c, dtype=np.int64) for c in (*found, [SETTLED] * len(found[0]))], CUT)
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(anchor, doc, row, start, segment) as every string of LENGTH bytes, by two digests."""
+    for whole in batches:
+        for batch in (whole.slice(at, CROWD) for at in range(0, whole.num_rows, CROWD)):
+            segments = batch.column(4).to_pylist()
+            data = np.frombuffer(b"".join(segments), dtype=np.uint8)
+            sizes = np.array([len(segment) for segment in segments])
+            offsets = np.cumsum(sizes) - sizes
+            counts = sizes - LENGTH + 1
+            owner = np.repeat(np.arange(len(sizes)), counts)
+            within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+            at = offsets[owner] + within
+            digests = [_run_hashes(values, LENGTH)[at].view(np.int64) for values in (data, spread(data + np.uint64(BASE)))]
+            start = batch.column(3).to_numpy()[owner] + within
+            doc, row = (batch.column(i).take(pa.array(owner)) for i in (1, 2))
+            yield _as_batch([*digests, doc, row, start], STRING)
+
+
+def _later_strings(segments: DataFrame) -> DataFrame:
+    """The cuts for all strings of ``segments`` that an older one equals.
+
+    Each 64 places of a text are gathered as the bits of a number, so that strings
+    which start side by side make one cut.
+    """
+    strings = segments.mapInArrow(_strings, STRING)
+    place = F.struct(F.col("doc").isNotNull().alias("known"), "doc", "row", "start")
+    firsts = strings.groupBy("digest", "other").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1")
+    later = strings.join(firsts, ["digest", "other"]).where("row <> first.row or start <> first.start")
+    bits = later.groupBy("row", F.expr("start div 64").alias("part")).agg(F.expr("bit_or(shiftleft(1L, cast(start % 64 as int)))").alias("bits"))
+    edges = lambda other: F.expr(f"filter(sequence(0L, 63L), i -> getbit(bits & ~{other}, i) = 1)")
+    runs = bits.select("row", "part", F.explode(F.arrays_zip(
+        edges("shiftleft(bits, 1)").alias("from"), edges("shiftrightunsigned(bits, 1)").alias("to")
+    )).alias("run"))
+    size = F.col("run.to") - F.col("run.from") + LENGTH
+    return runs.select("row", (F.col("part") * 64 + F.col("run.from")).alias("start"), size.alias("size"), F.lit(SETTLED).cast("long").alias("anchor"))
 
 
 def _bytes_left(text: bytes, cuts: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -233,7 +273,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Segments that are cut already need no company, so they are dealt out evenly.
     by_anchor = F.when(F.col("cut"), F.xxhash64("row", "start")).otherwise(F.col("anchor"))
     settled = staged(segments.repartition(count, by_anchor).mapInArrow(_settle, CUT), "segments")
-    asked = settled.where("anchor <> 0").groupBy("row").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("asked"))
+    asked = settled.where(F.col("anchor") != SETTLED).groupBy("row").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("asked"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, 0):
@@ -245,11 +285,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 kinds = [pa.int64()] * 4 + [pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names=["anchor", "doc", "row", "start", "segment"])
 
-    parts = rows.join(asked, "row").select("text", "doc", "row", "asked").mapInArrow(
+    parts = staged(rows.join(asked, "row").select("text", "doc", "row", "asked").mapInArrow(
         cut_out, "anchor long, doc long, row long, start long, segment binary"
+    ), "open-segments")
+    shards = parts.where(F.col("anchor") != CROWDED).repartition(count, "anchor").sortWithinPartitions(
+        "anchor", F.col("doc").asc_nulls_first(), "row", "start"
     )
-    compared = parts.repartition(count, "anchor").mapInArrow(_compare, CUT)
-    cuts = settled.where("anchor = 0").union(compared).groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("cuts"))
+    compared = shards.mapInArrow(_compare, CUT).union(_later_strings(parts.where(F.col("anchor") == CROWDED)))
+    cuts = settled.where(F.col("anchor") == SETTLED).union(compared).groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("cuts"))
 
     def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, 0):

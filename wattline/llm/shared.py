@@ -65,12 +65,12 @@ def keep_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batches`` whose texts have a few million characters, or one row."""
+def text_batches(batches: Iterator[pa.RecordBatch], column: int, chars: int = BATCH_CHARS) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batches`` whose texts have up to ``chars`` characters, or one row."""
     for batch in batches:
         start = size = 0
         for i, length in enumerate(pc.utf8_length(batch.column(column)).to_pylist()):
-            if size and size + (length or 0) > BATCH_CHARS:
+            if size and size + (length or 0) > chars:
                 yield batch.slice(start, i - start)
                 start, size = i, 0
             size += length or 0

@@ -94,6 +94,17 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_an_added_passage_does_not_keep_a_text_from_its_copies(spark):
+    # Made-up sketches: three copies, one with an added passage that a fourth text has, too.
+    text, passage = list(range(100, 152)), list(range(12))
+    sketches = [(0, text), (1, text), (2, passage + text), (3, passage + list(range(200, 240)))]
+    classes = spark.createDataFrame([(row, len(s), s) for row, s in sketches], "row long, n long, sketch array<long>")
+    lists = {}
+    for r in near_dedup._lists(classes).collect():
+        lists.setdefault(r.row, set()).add(r.value)
+    assert lists[2] & lists[0] and lists[2] & lists[1]
+
+
 def test_a_large_group_of_near_copies_is_one_component(spark):
     rng = random.Random(3)
     base = [f"w{i}" for i in range(200)]

@@ -29,7 +29,6 @@ SKETCH = 128
 # Values of a sketch that stand for it in the lists; similar documents share over half.
 LISTED = 64
 RARE = 30
-LISTS = 8
 # Pivots of each list in each round; only members still apart from one are compared.
 PIVOTS = (1, 4, 16)
 # Members of a list that travel together, about, and how many are compared at once.
@@ -88,7 +87,7 @@ def _lists(classes: DataFrame) -> DataFrame:
     room = F.greatest(F.ceil(size * F.lit(RARE / LISTED)).cast("int") - alone, F.lit(0))
     rare = F.transform(F.slice("own", F.lit(1), room), lambda x: x["value"])
     kept = classes.select("row", "n").join(own, "row")
-    return kept.select("row", F.explode(F.slice(F.sort_array(rare), 1, LISTS)).alias("value"))
+    return kept.select("row", F.explode(rare).alias("value"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

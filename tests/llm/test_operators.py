@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from wattline.llm import bpe, exact_dedup, fingerprints, html_text, langid, mixing, near_dedup, passages, token_files, warc
 from wattline.llm.shared import WORD, shared_path
 
+WORDS = ["".join(random.Random(i).choices("abcdefgh", k=2 + i % 6)) for i in range(500)]  # made up
 SCHEMA = "doc_id long, text string, lang string, source string, row int, n int, own string"
 
 
@@ -315,3 +317,80 @@ def test_languages_are_told_apart(spark, docs):
     assert [f[3] for f in found] == [True, True, False, False, False]
     with_all = langid.identify(docs, models, docs.columns)
     assert with_all.select("own.*").columns == docs.columns and with_all.count() == docs.count()
+
+
+def test_other_numbers_of_cores_give_the_same_rows(spark):
+    """Files are read in other portions; the made-up texts hold copies, a shared line and large ones."""
+    rng = random.Random(9)
+    line = "the same fixed line of words stands in one text of every three " * 2
+    texts = [sentence(rng, WORDS, rng.choice([5, 30, 400])) for _ in range(300)]
+    texts = [t + " " + line if i % 3 == 0 else t for i, t in enumerate(texts)] + texts[:60]
+    path = shared_path(spark, "files")
+    made = [(i, t, "ab"[i % 7 == 0]) for i, t in enumerate(texts)]
+    spark.createDataFrame(made, "doc_id long, text string, source string").repartition(9).write.parquet(path)
+    table = spark.read.parquet(path)
+    key = "spark.sql.leafNodeDefaultParallelism"
+    jobs = {
+        "near": lambda: near_dedup.near_duplicates(table).drop("row"),
+        "near kept": lambda: near_dedup.drop_near_duplicates(table),
+        "prints": lambda: fingerprints.with_next(fingerprints.fingerprints(table), ["text"]).select("doc_id", "next_text"),
+        "repeats": lambda: passages.remove_repeats(table).drop("row"),
+        "mix": lambda: mixing.mixed(table),
+    }
+    try:
+        for name, job in jobs.items():
+            spark.conf.set(key, 2)
+            first = job()
+            want = sorted(map(str, first.collect()))
+            spark.conf.set(key, 16)  # between stages of one run, and for a whole run
+            assert sorted(map(str, first.select("*").collect())) == want, name
+            assert sorted(map(str, job().collect())) == want, name
+    finally:
+        spark.conf.unset(key)
+
+
+def test_many_ranges_keep_the_order_of_ids(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "RANGE_BYTES", 100)
+    made = [(i * 7 % 101, f"text {i * 7 % 101} of some words") for i in range(101)] + [(None, "no id")]
+    rows = fingerprints.fingerprints(spark.createDataFrame(made, "doc_id long, text string"))
+    found = {r.doc_id: r.next_text for r in fingerprints.with_next(rows, ["text"]).collect()}
+    order = sorted(made, key=lambda r: (r[0] is not None, r[0]))
+    assert found == {a[0]: b[1] for a, b in zip(order, [*order[1:], order[0]])}
+
+
+def test_unclosed_markup_takes_time_in_proportion():
+    for part in ("<a ", "<!", "<script", '<a b="', "<script>", "<!--", "</script "):
+        start = time.perf_counter()
+        html_text.main_text("<p>Some words.</p>" + part * (1_000_000 // len(part)))
+        assert time.perf_counter() - start < 3, part
+
+
+def test_few_long_texts_come_near_their_targets(spark):
+    """Made-up sources: in each a few texts hold most of the words."""
+    rng = random.Random(4)
+    sizes = [(s, rng.choice([3, 20, 60]) if i % 9 else 900 + 70 * i) for s in "abcdef" for i in range(45)]
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(sizes)], "doc_id long, text string, source string")
+    have = {s: sum(n for t, n in sizes if t == s) for s in "abcdef"}
+    want, weight = {}, dict(zip("abcdef", [1, 2, 3] * 2))
+    while True:  # fill the sources that reach their limit, and share what is left among the others
+        left = [s for s in have if s not in want]
+        rest = sum(have.values()) - sum(want.values())
+        share = {s: rest * weight[s] / sum(weight[t] for t in left) for s in left}
+        full = {s: 3 * have[s] for s in left if share[s] > 3 * have[s]}
+        want |= full or share
+        if not full:
+            break
+    found = mixing.mix_sources(docs).collect()
+    taken = dict.fromkeys("abcdef", 0)
+    for r in found:
+        source = sizes[r.doc_id][0]
+        taken[source] += r.taken
+        assert abs(r.target - want[source]) < 1e-6 and r.taken <= 3 * r.size
+    assert all(abs(taken[s] - want[s]) < 0.05 * want[s] for s in want), (taken, want)
+
+
+def test_no_documents_have_no_language(spark, empty):
+    models = langid.fit(empty)
+    assert langid.identify(empty, models, ["doc_id"]).count() == 0
+    found = langid.identify(spark.createDataFrame([("some text",)], "text string"), models, ["text"]).first()
+    assert (found.own.text, found.lang_pred, found.score, found.accepted) == ("some text", "und", 0.0, False)

@@ -31,7 +31,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # A coarser cut at places where the one above always cuts too, and faster to find.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNITS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
-KNOWN_UNITS = 1_000_000
+# Units, and their characters in all, that a task remembers.
+KNOWN_UNITS, KNOWN_CHARS = 1_000_000, 16_000_000
 LONG_PIECE = 64
 DECODED_ROWS = 500
 NEVER = np.int64(1) << 40
@@ -92,10 +93,12 @@ class BytePairs:
     def _forget(self) -> None:
         """Start with no known units: ``flat`` holds the ids of one after the other."""
         self.units: dict[str, int] = {}
+        self.chars = 0
         self.flat, self.ends = array("i"), array("q", [0])
 
     def _remember(self, unit: str, ids: Iterable[int]) -> None:
         self.units[unit] = len(self.ends) - 1
+        self.chars += len(unit)
         self.flat.extend(ids)
         self.ends.append(len(self.flat))
 
@@ -226,7 +229,7 @@ class BytePairs:
 
         Strings of special tokens in a text become those tokens.
         """
-        if len(self.units) > KNOWN_UNITS:
+        if len(self.units) > KNOWN_UNITS or self.chars > KNOWN_CHARS:
             self._forget()
         rows = [self._cut(text) for text in texts]
         known = self.units

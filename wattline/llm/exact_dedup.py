@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.shared import lower_ascii, numbered, partitions
+from wattline.llm.shared import keep_rows, lower_ascii, numbered, partitions, stored
 
 SLOTS = 4
 KICKS = 200
@@ -152,6 +152,5 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; see exact_duplicates."""
-    from wattline.llm.shared import keep_rows
-
+    docs = stored(docs)
     return keep_rows(docs, exact_duplicates(docs, id_col, text_col).where("kept"))

@@ -10,6 +10,8 @@ positions tell where.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ DOUBLINGS = 3
 GRAMS = r"(?=(\S{8}|(?<!\S)\S{1,7}(?!\S)))\S"
 # The lower bits of a number hold the position, the upper ones the hash.
 POSITIONS = 1 << 28
+# Bytes of text that one task puts in order, about.
+RANGE_BYTES = 16 << 20
 
 
 def _let(value: Column, body) -> Column:
@@ -69,16 +73,33 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(*hashes)) / F.greatest(union, F.lit(1)))
 
 
-def with_next(rows: DataFrame, columns: list[str], buckets: int = 256) -> DataFrame:
-    """``rows`` (doc_id, row, ...) with ``columns`` of the next row by doc_id as next_<name>.
+def _ranges(rows: DataFrame) -> list[list[int]]:
+    """The ids at which ranges of about RANGE_BYTES of text start, in lists of about as many as there are lists."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size <= RANGE_BYTES:
+        return []
+    spread = rows.where("doc_id is not null").select("doc_id").repartitionByRange(-(-size // RANGE_BYTES), "doc_id")
+    starts = sorted(r[0] for r in spread.groupBy(F.spark_partition_id()).agg(F.min("doc_id")).select("min(doc_id)").collect())[1:]
+    step = max(math.isqrt(len(starts)), 1)
+    return [starts[at : at + step] for at in range(0, len(starts), step)]
+
+
+def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` (doc_id, row, text, ...) with ``columns`` of the next row by doc_id as next_<name>.
 
     After the last row comes the first; null ids come first, and rows that repeat an
-    id stand in the order of their numbers. The table is cut into ranges of ids, and
-    the first row of each range is also sent to the end of the one before it.
+    id stand in the order of their numbers. The table is cut into ranges of ids whose
+    number follows its size, and the first row of each range is also sent to the end of
+    the one before it. Rows of one id share a range.
     """
-    cuts = rows.agg(F.percentile_approx("doc_id", [i / buckets for i in range(1, buckets)])).first()[0] or []
-    bounds = F.array(*map(F.lit, sorted(set(cuts)))).cast("array<long>")
-    bucket = F.when(F.col("doc_id").isNull(), 0).otherwise(F.size(F.filter(bounds, lambda b: b <= F.col("doc_id"))))
+    ranges = _ranges(rows)
+    # The list in which an id's range starts is found first, then the place in that list.
+    heads = F.array(*(F.lit(part[0]) for part in ranges)).cast("array<long>")
+    lists = F.array(F.array(), *(F.array(*map(F.lit, part)) for part in ranges)).cast("array<array<long>>")
+    not_after = lambda starts: F.size(F.filter(starts, lambda start: start <= F.col("doc_id")))
+    before = F.array(F.lit(0), *(F.lit(at * len(ranges[0])) for at in range(len(ranges))))
+    found = _let(not_after(heads), lambda at: before[at] + not_after(lists[at]))
+    bucket = F.when(F.col("doc_id").isNull() | F.lit(not ranges), 0).otherwise(found)
     placed = rows.withColumn("bucket", bucket)
     firsts = sorted((r.bucket, r.first.row) for r in placed.groupBy("bucket").agg(F.min(F.struct("doc_id", "row")).alias("first")).collect())
     # One row for each range, so this is small whatever the table's size.

@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from wattline.llm.shared import text_batches
 
-# Comments, declarations, raw elements with their text, and tags.
+# Comments, declarations, raw elements with their text, and tags. What isn't closed runs
+# to the end of the page, and no part is tried twice, so the time follows the length.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*+(?:\Z|>.*?(?:</\1\s*+>|\Z))"
+    r"|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())

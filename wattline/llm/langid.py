@@ -30,7 +30,8 @@ BORDER = " "
 MARGIN = 6.0
 # Characters beyond which more text adds no confidence, as they aren't independent.
 EVIDENCE = 40
-KNOWN_WORDS = 1_000_000
+# Characters of words whose costs a task remembers.
+KNOWN_CHARS = 4_000_000
 UNKNOWN = "und"
 
 
@@ -67,6 +68,9 @@ class LanguageModels:
     def __init__(self, counts: dict[str, dict[str, int]]):
         """``counts`` has the number of times each word occurs, by language."""
         self.languages = sorted(counts)
+        self._forget()
+        if not counts:
+            return
         tables = [self._counted(counts[language]) for language in self.languages]
         self.grams, self.contexts = [], []
         size = len(set(chain.from_iterable(chain.from_iterable(c) for c in counts.values()))) + 2
@@ -76,7 +80,6 @@ class LanguageModels:
         # What is left of the single characters is shared by all, known or not.
         self.floor = self.contexts[0][1][0] / size
         self.normal = {language: (math.inf, 0.0, 0.0) for language in self.languages}
-        self._forget()
 
     @staticmethod
     def _counted(counts: dict[str, int]) -> list[tuple]:
@@ -117,10 +120,11 @@ class LanguageModels:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.known_chars = 0
         self.costs = np.zeros((0, len(self.languages)))
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("known", "costs")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("known", "known_chars", "costs")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -151,11 +155,12 @@ class LanguageModels:
 
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's cross-entropy per character by language, and its characters."""
-        if len(self.known) > KNOWN_WORDS:
+        if self.known_chars > KNOWN_CHARS:
             self._forget()
         rows = [words(text) for text in texts]
         if new := sorted(set(chain.from_iterable(rows)).difference(self.known)):
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.known_chars += sum(map(len, new))
             self.costs = np.concatenate([self.costs, self.word_costs(new)])
         counts = np.array([len(row) for row in rows])
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(rows)), dtype=np.int64)
@@ -182,6 +187,8 @@ class LanguageModels:
 
     def predict(self, texts: list[str]) -> list[tuple[str, float, float, bool]]:
         """Each text's language, confidence, cross-entropy, and whether it is accepted."""
+        if not self.languages:
+            return [(UNKNOWN, 0.0, None, False)] * len(texts)
         found, sizes = self.entropies(texts)
         best = found.argmin(axis=1)
         lowest = found[np.arange(len(texts)), best]
@@ -203,7 +210,7 @@ def fit(labelled: DataFrame, per_language: int = 400, text_col: str = "text", la
 
     The texts are those with the smallest hashes. One in five is held out of the
     counts, to calibrate rejection. Rows with null text or language, or without a
-    letter, are passed over; there has to be one that isn't.
+    letter, are passed over. Models of no language at all take every text for ``und``.
     """
     rows = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").cast("string").alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.rlike("text", F.lit(r"\p{L}"))).withColumn("key", F.xxhash64("text"))
@@ -211,7 +218,7 @@ def fit(labelled: DataFrame, per_language: int = 400, text_col: str = "text", la
     last = rows.select("lang", "key").withColumn("n", first).where(F.col("n") <= per_language).groupBy("lang").agg(F.max("key"))
     limits = dict(last.collect())
     if not limits:
-        raise ValueError("no text with a language and a letter to learn from")
+        return LanguageModels({})
     limit = F.element_at(F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in limits.items())), F.col("lang"))
     sample = rows.where(F.col("key") <= limit).dropDuplicates(["lang", "key"]).withColumn("held", F.pmod("key", F.lit(5)) == 0)
     letters = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
@@ -242,12 +249,18 @@ def identify(docs: DataFrame, models: LanguageModels, keep: list[str], text_col:
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
     kinds = [pa.string(), pa.float64(), pa.float64(), pa.bool_()]
+    # A text that is kept travels within ``own`` alone.
+    own = F.struct(*(F.col(f"`{name}`") for name in keep)).alias("own")
+    place = keep.index(text_col) if text_col in keep else None
+    rows = docs.select(own, *([] if text_col in keep else [F.col(f"`{text_col}`").alias("text")]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, 0):
-            found = zip(*shared.value.predict([text or "" for text in batch.column(0).to_pylist()]))
-            columns = [pa.array(values, kind) for values, kind in zip(found, kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(1), *columns], names=["own", *FOUND.names])
+        for whole in batches:
+            texts = whole.column(1) if place is None else whole.column(0).field(place)
+            whole = pa.RecordBatch.from_arrays([texts, whole.column(0)], names=["text", "own"])
+            for batch in text_batches([whole], 0):
+                found = zip(*shared.value.predict([text or "" for text in batch.column(0).to_pylist()]))
+                columns = [pa.array(values, kind) for values, kind in zip(found, kinds)]
+                yield pa.RecordBatch.from_arrays([batch.column(1), *columns], names=["own", *FOUND.names])
 
-    rows = docs.select(F.col(f"`{text_col}`").alias("text"), F.struct(*(F.col(f"`{name}`") for name in keep)).alias("own"))
     return rows.mapInArrow(run, T.StructType([rows.schema["own"], *FOUND]))

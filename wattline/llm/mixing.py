@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.llm.shared import WORD, keep_rows, numbered, staged
+from wattline.llm.shared import WORD, keep_rows, numbered, staged, stored
 
 SLICES = 64
+# Orders of the size classes, and random starts in each, that are tried for each source;
+# the ones whose words come nearest the target count. The first order is by size.
+ORDERS, STARTS = 8, 16
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), limit: float = 3.0) -> DataFrame:
@@ -56,9 +59,11 @@ def mix_sources(
 
     ``size`` is the number of words, 0 for null. Every document of a source is
     expected target / source_size times. These expectations are summed up within
-    the source, from one random start, and the document is taken once for each
-    whole number that the sum passes. Documents stand in order of size, so that
-    the words taken come near the target and not only the number of documents.
+    the source, from a random start, and the document is taken once for each whole
+    number that the sum passes. Documents stand in order of size class, so that the
+    words taken come near the target and not only the number of documents. Of several
+    orders and starts the source keeps those that bring it nearest its target, which
+    matters where few documents hold most of the words.
     Documents without words are never taken; null is a source of its own.
 
     The order is built from counts: sources are cut by size class and id hash into
@@ -81,9 +86,10 @@ def mix_sources(
     )
     sizes = slices.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(sizes, weights, limit)
-    in_order = Window.partitionBy("source").orderBy("klass", "slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = slices.withColumn("before", F.coalesce(F.sum("n").over(in_order), F.lit(0)))
-    plan = starts.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
+    orders = [F.xxhash64("klass", F.lit(turn)) if turn else F.col("klass") for turn in range(ORDERS)]
+    in_order = [Window.partitionBy("source").orderBy(order, "klass", "slice").rowsBetween(Window.unboundedPreceding, -1) for order in orders]
+    before = F.array(*(F.coalesce(F.sum("n").over(window), F.lit(0)) for window in in_order))
+    plan = slices.withColumn("before", before).alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
         F.col("s.source").alias("of"), F.col("klass").alias("k"), F.col("slice").alias("p"), "before", "source_size", "target"
     )
     ranked = cut.withColumn(
@@ -92,16 +98,32 @@ def mix_sources(
             Window.partitionBy("source", "klass", "slice", F.col("size") > 0).orderBy("size", "doc_id", "row")
         ) - 1,
     )
-    joined = ranked.join(
-        plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("klass") == F.col("k")) & (F.col("slice") == F.col("p"))
-    )
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = _fraction(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))))
-    place = F.col("before") + F.col("place")
-    passed = F.floor((place + 1) * rate + offset) - F.floor(place * rate + offset)
-    copies = F.when(F.col("size") > 0, F.least(passed, F.ceil(F.lit(float(limit))))).otherwise(0).cast("long")
-    return joined.select(
-        "row", "doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+    joined = staged(ranked.join(
+        plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("klass") == F.col("k")) & (F.col("slice") == F.col("p"))
+    ).select(
+        "row", "doc_id", "source", "size", "source_size", "target", rate.alias("rate"),
+        F.transform("before", lambda before: before + F.col("place")).alias("places"),
+    ), "mix-places")
+
+    def copies(order: Column, start: Column) -> Column:
+        place = F.get("places", order)
+        passed = F.floor((place + 1) * F.col("rate") + start) - F.floor(place * F.col("rate") + start)
+        return F.when(F.col("size") > 0, F.least(passed, F.ceil(F.lit(float(limit))))).otherwise(0).cast("long")
+
+    ways = [
+        (F.lit(order), _fraction(F.xxhash64(F.lit(seed), F.lit(order), F.lit(i), F.coalesce("source", F.lit("")))))
+        for order in range(ORDERS) for i in range(STARTS)
+    ]
+    tried = joined.groupBy("source", "target").agg(*(F.sum(copies(*way) * F.col("size")).alias(f"w{i}") for i, way in enumerate(ways)))
+    off = F.array(*(
+        F.struct(F.abs(F.col(f"w{i}") - F.col("target")).alias("off"), order.alias("order"), start.alias("start"))
+        for i, (order, start) in enumerate(ways)
+    ))
+    best = tried.select(F.col("source").alias("of"), F.array_min(off).alias("way"))
+    taken = joined.join(best, F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", copies(F.col("way.order"), F.col("way.start")))
+    return taken.select(
+        "row", "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
 
 
@@ -112,5 +134,6 @@ def _fraction(hashed: Column) -> Column:
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as ``mix_sources`` takes it."""
+    docs = stored(docs)
     taken = mix_sources(docs, **options).where("copies > 0")
     return keep_rows(docs, taken.select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row")))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.shared import keep_rows, numbered, staged, text_batches
+from wattline.llm.shared import keep_rows, numbered, staged, stored, text_batches
 from wattline.llm.shingles import shingle_sets, spread
 
 SKETCH = 128
@@ -256,4 +256,5 @@ def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that stand for their groups, with all columns; see near_duplicates."""
+    docs = stored(docs)
     return keep_rows(docs, near_duplicates(docs, **options).where("kept"))

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.llm import whitening
 from wattline.llm.bpe import decode, encode
+from wattline.llm.collocations import collocations
 from wattline.llm.exact_dedup import exact_duplicates
 from wattline.llm.fingerprints import fingerprints, likeness, winnowed, with_next
 from wattline.llm.html_text import extract_text
@@ -15,7 +17,8 @@ from wattline.llm.langid import fit, identify
 from wattline.llm.mixing import mix_sources
 from wattline.llm.near_dedup import near_duplicates
 from wattline.llm.passages import remove_repeats
-from wattline.llm.shared import shared_path
+from wattline.llm.secrets import find_secrets, identifiers
+from wattline.llm.shared import shared_path, staged
 from wattline.llm.token_files import read_token_files, write_token_files
 from wattline.llm.warc import read_archives, write_archives
 from wattline.sources.tables import read_table
@@ -112,3 +115,39 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = shared_path(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents"), path, tokenizer_file())
     return read_token_files(spark, path, with_ids=False).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the first eight components, scaled to unit variance.
+
+    ``deviation`` is null where it doesn't fit a long; ``deviation_digits`` has all digits.
+    """
+    vectors = read_table(spark, folder, "embeddings")
+    model = whitening.fit(vectors)
+    rows = staged(whitening.whiten(vectors, model, ["vec_id"]), "whitened")
+    explained = model.explained if model else []
+    error = whitening.identity_error(rows, len(explained))
+    return rows.select("own.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+        F.expr("try_cast(deviation as long)").alias("deviation"), "whitened",
+        F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"), F.col("deviation").alias("deviation_digits"),
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has secrets: counts by plain form, a digest of those, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    found = find_secrets(docs, identifiers(docs), ["doc_id"])
+    plain = F.filter("spans", lambda span: span["kind"] != "novel")
+    count = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "own.doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return collocations(read_table(spark, folder, "documents"))

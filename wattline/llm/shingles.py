@@ -34,6 +34,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
+def hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of ``data`` from each start to its end."""
+    up, inverse = powers(len(data))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    return spread((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of all texts in a row, and where each text's words start, and the end.
 
@@ -52,11 +60,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(inside & (first[:-1] | ~np.concatenate([[False], inside[:-1]])))
     ends = np.flatnonzero(inside & (first[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
     lower = data + ((data >= 65) & (data <= 90)) * np.uint8(32)
-    up, inverse = powers(len(data))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((lower + np.uint64(1)) * up[: len(data)], out=sums[1:])
-    hashes = spread((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, offsets)
+    return hashed(lower, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:

@@ -33,6 +33,7 @@ PARSED_CHARS = 1 << 20
 COUNTED_CHARS = 6 << 20
 # The filter has 2 ** FILTER bits; pairs are counted in parts of about PART_WORDS.
 FILTER, PART_WORDS = 27, 1 << 22
+SLICES = 64
 
 # What a byte is: part of a word, a blank between words, or the end of a piece.
 WORD, BLANK, BREAK = range(3)
@@ -243,8 +244,10 @@ def collocations(
     longer = phrases.where("words > 2").select("lang", "f", F.explode(inner).alias("phrase")).groupBy("lang", "phrase").agg(F.max("f").alias("longer"))
     held = F.col("longer").cast("decimal(20, 0)") * 100 >= F.col("cut.f").cast("decimal(20, 0)") * share
     left = lowest.join(longer, ["lang", "phrase"], "left").where(~F.coalesce(held, F.lit(False)))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("cut.f"), "phrase")
-    ranked = left.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.join(sizes, "lang").select(
+    order = [F.desc("cut.score"), F.desc("cut.f"), F.col("phrase")]
+    # The first of each slice, and then of these, so that no task ranks all of a language.
+    for keys in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(SLICES))], ["lang"]):
+        left = left.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= top)
+    return left.join(sizes, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("cut.f").alias("a"), "cut.l", "cut.r", "n", "cut.score"
     )

@@ -193,24 +193,27 @@ def term_resolution(
 
 def term_values(
     answers: DataFrame, resolution: DataFrame, respondents_by_year: DataFrame,
-    names: Iterable[str], single_only: bool = False,
+    names: Iterable[str], single_only: bool = False, text_names: Iterable[str] = (),
 ) -> DataFrame:
-    """One row per ``(answer_id, study_year)``, one double column per resolved name.
+    """One row per ``(answer_id, study_year)``, one column per resolved name.
 
     ``names`` are the column names to produce (the caller collects them from
     the resolution, a catalogue-sized table). With ``single_only`` only terms
-    resolving to exactly one question give values. Text answers give null.
+    resolving to exactly one question give values. Columns of ``text_names`` hold
+    text, with number answers written out; in the others, doubles, text answers are null.
     """
+    text_names = set(text_names)
+    text = F.coalesce("value_text", F.col("value_num").cast("string"))
     res = resolution.where(F.col("question_id").isNotNull())
     if single_only:
         res = res.where(F.col("n_questions") == 1)
     res = res.select("study_year", "question_id", "column_name").distinct()
     keyed = (
-        answers.select("answer_id", "question_id", "value_num")
+        answers.select("answer_id", "question_id", "value_num", "value_text")
         .join(respondents_by_year.select("answer_id", "study_year").distinct(), "answer_id")
         .join(res, ["study_year", "question_id"])
     )
-    aggs = [F.max(F.when(F.col("column_name") == n, F.col("value_num"))).alias(n) for n in names]
+    aggs = [F.max(F.when(F.col("column_name") == n, text if n in text_names else F.col("value_num"))).alias(n) for n in names]
     return keyed.groupBy("answer_id", "study_year").agg(*aggs)
 
 

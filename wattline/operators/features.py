@@ -275,14 +275,17 @@ def survey_extract(
     """Several terms' answers side by side, fanned out to every linked channel.
 
     Columns follow term resolution per year; a term with no answered question
-    is a null column under the term's name.
+    is a null column under the term's name. A column is text if any question behind it
+    asks for text, else a double.
     """
     years = (year, year) if year is not None else (config.first_year, config.last_year)
     rows = survey_rows(index, respondents, years, config)
     by_year = rows.select("answer_id", "study_year").distinct()
     resolution = term_resolution(answers, catalog, by_year, terms)
     names = resolved_names(resolution, terms, single_only=False)
-    values = term_values(answers, resolution, by_year, names)
+    asked = resolution.join(catalog.where("datatype <> 'num'").select("question_id"), "question_id", "left_semi")
+    text = [row[0] for row in asked.select("column_name").distinct().collect()]
+    values = term_values(answers, resolution, by_year, names, text_names=text)
     df = rows.join(values, ["answer_id", "study_year"], "left")
     cols = [*KEYS, *names]
     if geo:

@@ -5,9 +5,9 @@ Two meter generations are handled in one plan. Up to
 voltage channels, so every current reading is paired with each voltage
 reading of the same recorder at the same hour. Later meters give each
 circuit a block of channel ids ``v`` (V), ``v+1`` (A), ``v+2`` (kVA) and
-``v+3`` (kW); the four hourly series are aligned by equi-joins on
-``(study_year, ts, block id)``, all four sides hash-partitioned on the same
-keys so the three joins share one exchange per side.
+``v+3`` (kW). What belongs together, a recorder or a block, is a group: its units are
+gathered per hour in one aggregation. Readings that were shuffled by group and day
+before they became hourly need no other exchange for that.
 
 Demand statistics follow the study's conventions, which differ by table:
 period tables include invalid hours and divide by calendar hours, day-type
@@ -31,14 +31,20 @@ POWER_COLUMNS = [
 ]
 
 
-def _side(hourly: DataFrame, unit: str, suffix: str) -> DataFrame:
-    return hourly.where(F.col("unit") == unit).select(
-        F.col("recorder_id").alias(f"recorder_id_{suffix}"),
-        "study_year",
-        F.col("bucket_start").alias("ts"),
-        F.col("profile_id").alias(f"profile_id_{suffix}"),
-        F.col("value").alias(f"value_{suffix}"),
-        F.col("valid").alias(f"valid_{suffix}"),
+# What the channels of an aligned group have in common: the recorder of older meters, the
+# first channel id of a later meter's block.
+GROUP = ["shared_recorder", "block"]
+POWER_UNITS = ("A", "V", "kVA", "kW")
+
+
+def with_groups(readings: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Readings of the power units with the columns of GROUP; one of the two is always null."""
+    old = F.col("study_year") <= config.last_shared_voltage_year
+    offsets = {"V": 0, "A": config.current_offset, "kVA": config.kva_offset, "kW": config.kw_offset}
+    offset = F.create_map(*(F.lit(x) for pair in offsets.items() for x in pair))[F.col("unit")]
+    units = F.when(old, F.col("unit").isin("A", "V") & F.col("recorder_id").isNotNull()).otherwise(F.col("unit").isin(*POWER_UNITS))
+    return readings.where(units).withColumn("shared_recorder", F.when(old, F.col("recorder_id"))).withColumn(
+        "block", F.when(~old, F.col("profile_id") - offset)
     )
 
 
@@ -49,47 +55,34 @@ def channel_power(
 
     ``kw_calculated = value_v * value_i * 0.001`` is not masked;
     ``valid_calculated = valid_i * valid_v``. Measured kW and kVA are null for
-    the older meters.
+    the older meters. There is a row for each pairing, also where a channel has several
+    rows in an hour.
     """
-    cut = config.last_shared_voltage_year
-    old = hourly.where(F.col("study_year") <= cut)
-    new = hourly.where(F.col("study_year") > cut)
-    null_d, null_i = F.lit(None).cast("double"), F.lit(None).cast("int")
-
-    volt_ids = channels.where(F.col("unit_code") == config.voltage_unit_code).select(
-        F.col("profile_id").alias("profile_id_v")
-    ).distinct()
-    amps = _side(old, "A", "i").withColumnRenamed("recorder_id_i", "recorder_id")
-    volts = (
-        _side(old, "V", "v")
-        .join(volt_ids, "profile_id_v", "left_semi")
-        .withColumnRenamed("recorder_id_v", "recorder_id")
-    )
-    shared = amps.join(volts, ["recorder_id", "study_year", "ts"]).select(
-        "recorder_id", "study_year", "ts", "profile_id_i", "value_i", "valid_i",
-        "profile_id_v", "value_v", "valid_v",
-        null_d.alias("value_kw"), null_i.alias("valid_kw"),
-        null_d.alias("value_kva"), null_i.alias("valid_kva"),
-    )
-
-    keys = ["study_year", "ts", "block"]
-    v = _side(new, "V", "v").withColumn("block", F.col("profile_id_v"))
-    i = _side(new, "A", "i").withColumn("block", F.col("profile_id_i") - config.current_offset)
-    kva = _side(new, "kVA", "kva").withColumn("block", F.col("profile_id_kva") - config.kva_offset)
-    kw = _side(new, "kW", "kw").withColumn("block", F.col("profile_id_kw") - config.kw_offset)
-    blocks = v.join(i, keys).join(kva, keys).join(kw, keys).select(
-        F.col("recorder_id_kw").alias("recorder_id"), "study_year", "ts",
-        "profile_id_i", "value_i", "valid_i", "profile_id_v", "value_v", "valid_v",
-        "value_kw", "valid_kw", "value_kva", "valid_kva",
-    )
-
-    both = shared.unionByName(blocks)
-    return both.withColumn(
+    if not set(GROUP) <= set(hourly.columns):
+        hourly = with_groups(hourly, config)
+    old = F.col("study_year") <= config.last_shared_voltage_year
+    volts = channels.where(F.col("unit_code") == config.voltage_unit_code).select(F.col("profile_id").alias("volt_id")).distinct()
+    # Older voltage channels count if they are catalogued as such.
+    asked = old & (F.col("unit") == "V")
+    known = hourly.join(volts, asked & (F.col("profile_id") == F.col("volt_id")), "left").where(~asked | F.col("volt_id").isNotNull())
+    one = F.struct("recorder_id", "profile_id", "value", "valid")
+    of = lambda unit: F.collect_list(F.when(F.col("unit") == unit, one)).alias(unit)
+    hours = known.groupBy("study_year", "day", *GROUP, F.col("bucket_start").alias("ts")).agg(*map(of, POWER_UNITS))
+    none = F.array(F.lit(None).cast(hours.schema["kW"].dataType.elementType))
+    pairs = hours.select("study_year", "ts", *POWER_UNITS)
+    for unit, suffix in (("A", "i"), ("V", "v"), ("kVA", "kva"), ("kW", "kw")):
+        rows = F.col(unit) if unit in ("A", "V") else F.when(old, none).otherwise(F.col(unit))
+        names = [f"{field}_{suffix}" for field in ("recorder_id", "profile_id", "value", "valid")]
+        pairs = pairs.select(*(name for name in pairs.columns if name != unit), F.inline(rows).alias(*names))
+    return pairs.select(
+        F.when(old, F.col("recorder_id_i")).otherwise(F.col("recorder_id_kw")).alias("recorder_id"),
+        *(name for name in POWER_COLUMNS if name in pairs.columns),
+    ).withColumn(
         "kw_calculated", F.col("value_v") * F.col("value_i") * F.lit(0.001)
     ).withColumn("valid_calculated", (F.col("valid_i") * F.col("valid_v")).cast("int"))
 
 
-def _kw(config: StudyConfig):
+def measured_kw(config: StudyConfig):
     """Measured kW on later meters, calculated kW on older ones (by year, not per row)."""
     return F.when(
         F.col("study_year") <= config.last_shared_voltage_year, F.col("kw_calculated")
@@ -157,7 +150,7 @@ def annual_demand(
 def daytype_demand(power: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per current channel, month, day type and hour: kW and kVA mean and std, hour counts."""
     day = F.to_date("ts")
-    kw = _kw(config)
+    kw = measured_kw(config)
     return (
         power.select(
             "profile_id_i", "study_year",
@@ -199,7 +192,7 @@ def monthly_peak_hour(power: DataFrame, config: StudyConfig = DEFAULT_CONFIG) ->
     A ``min`` over ``(-kW, ts)`` picks the peak and breaks ties by time in a
     single hash aggregate with map-side combining.
     """
-    kw = _kw(config)
+    kw = measured_kw(config)
     best = (
         power.where((F.col("valid_calculated") == 1) & kw.isNotNull())
         .groupBy(
@@ -224,7 +217,7 @@ def top_channels_by_energy(
     ``k * salt_buckets`` candidates per year. Every channel is ranked in the
     first step, so the result is exact.
     """
-    energy = power.groupBy("profile_id_i", "study_year").agg(F.sum(_kw(config)).alias("energy_kwh"))
+    energy = power.groupBy("profile_id_i", "study_year").agg(F.sum(measured_kw(config)).alias("energy_kwh"))
     order = [F.col("energy_kwh").desc_nulls_last(), F.col("profile_id_i").asc()]
     salted = energy.withColumn("_slice", F.pmod(F.xxhash64("profile_id_i"), F.lit(salt_buckets)))
     local = salted.withColumn(

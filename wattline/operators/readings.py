@@ -12,6 +12,8 @@ large share of all rows spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,22 +66,27 @@ def clean_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def resample_readings(raw: DataFrame, width_minutes: int = 60) -> DataFrame:
+def resample_readings(raw: DataFrame, width_minutes: int = 60, cluster_by: Sequence[str] = ("profile_id",)) -> DataFrame:
     """Mean per recorder, channel, unit, study year and bucket of ``width_minutes``.
 
     Invalid readings are averaged in; the bucket is valid only if every row in
     it is (rows with a null value count for validity). Buckets without a
     non-null value are dropped. A null recorder id is a group of its own.
     Output keeps a ``day`` column (date of the bucket) for later daily work.
+
+    The one shuffle is by ``cluster_by``, study year and day, so later work by these needs
+    no other. They are columns of ``raw``; those beyond the readings' own have to follow
+    from a row's recorder, channel, unit and study year, and are kept.
     """
+    extra = [name for name in cluster_by if name not in BUCKET_KEYS]
     df = (
         with_clean_columns(raw)
         .withColumn("bucket_start", floor_to_width("ts_clean", width_minutes))
         .withColumn("day", F.to_date("bucket_start"))
     )
-    df = distinct_rows(df, CHANNEL_DAY)
+    df = distinct_rows(df, [*cluster_by, "study_year", "day"])
     return (
-        df.groupBy(*BUCKET_KEYS, "day")
+        df.groupBy(*BUCKET_KEYS, "day", *extra)
         .agg(
             F.avg("value_clean").alias("value"),
             F.min("valid").alias("valid"),

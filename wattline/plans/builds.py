@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattline.config import DEFAULT_CONFIG, StudyConfig
+from wattline.operators import codebook as cb
 from wattline.operators import loadshapes as ls
 from wattline.operators import power as pw
 from wattline.operators import readings as rd
+from wattline.operators.features import narrow_integral
 from wattline.plans import demand as dm
 from wattline.plans import surveys as sv
 from wattline.plans.metering import raw_readings
 from wattline.sources.store import (
     CSV_WRITE,
+    checkpointed,
     default_store,
     list_dirs,
     path_exists,
@@ -33,6 +36,7 @@ from wattline.sources.store import (
     run_folder,
     write_marker,
     write_partitioned,
+    write_table,
 )
 from wattline.sources.tables import Tables
 
@@ -311,12 +315,32 @@ def survey_features_build(
 ) -> DataFrame:
     """Features of several presets over a year range, one row per channel, saved as CSV.
 
-    A saved table for the same presets and years is read back with the
-    table's known schema instead of being rebuilt, unless ``overwrite``.
+    Feature columns of whole numbers without a gap are stored as such. A saved table
+    for the same presets and years is read back instead of being rebuilt, unless
+    ``overwrite``.
     """
     base = _store(spark, folder, store)
     path = f"{base}/features/{'+'.join(presets)}_{int(years[0])}_{int(years[1])}"
-    table = sv.survey_features(spark, folder, presets, years)
-    if overwrite or not path_exists(spark, path):
+    types = f"{path}_types"
+    if overwrite or not path_exists(spark, types):
+        table = narrow_integral(checkpointed(sv.survey_features(spark, folder, presets, years)))
         table.write.mode("overwrite").options(**CSV_WRITE).csv(path)
-    return spark.read.option("header", True).schema(table.schema).csv(path).orderBy("study_year", "profile_id")
+        # CSV has no types, so an empty table beside it keeps them.
+        table.limit(0).write.mode("overwrite").parquet(types)
+    schema = spark.read.parquet(types).schema
+    return spark.read.option("header", True).schema(schema).csv(path).orderBy("study_year", "profile_id")
+
+
+def survey_codebook(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Codebook of the number questions; saves their answers per questionnaire in the types it finds.
+
+    The answers of a questionnaire are the table ``number_answers/<questionnaire_id>``.
+    """
+    base, t = _store(spark, folder, store), Tables(spark, folder)
+    book = checkpointed(cb.number_codebook(t.respondents, t.answer_numbers, t.survey_questions))
+    by_form: dict = {}
+    for row in book.select("questionnaire_id", "column_no", "storage_type").collect():
+        by_form.setdefault(row["questionnaire_id"], []).append(row)
+    for form, rows in by_form.items():
+        write_table(cb.typed_answers(t.respondents, t.answer_numbers, rows, form), f"{base}/number_answers/{form}")
+    return book.drop("column_no")

@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from wattline.config import DEFAULT_CONFIG, StudyConfig
 from wattline.operators import power as pw
-from wattline.plans.metering import HOURLY_CTE_SQL, hourly
+from wattline.operators import readings as rd
+from wattline.plans.metering import HOURLY_CTE_SQL, hourly, raw_readings
 from wattline.plans.sites import HOUSEHOLD_INDEX_CTE_SQL, household_index, household_index_geo
 from wattline.sources.tables import Tables
 
-POWER_UNITS = ("A", "V", "kVA", "kW")
-
 
 def channel_power(spark: SparkSession, folder: str, years=None, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Hourly current, voltage and power aligned per meter, for both meter generations."""
-    h = hourly(spark, folder, None, years).where(F.col("unit").isin(*POWER_UNITS))
-    return pw.channel_power(h, Tables(spark, folder).meter_channels, config).select(*pw.POWER_COLUMNS)
+    return aligned(spark, folder, raw_readings(spark, folder, None, years), config)
+
+
+def aligned(spark: SparkSession, folder: str, raw: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Channel power of ``raw`` readings, from one scan and one shuffle of them."""
+    hours = rd.resample_readings(pw.with_groups(raw, config), 60, cluster_by=pw.GROUP)
+    return pw.channel_power(hours, Tables(spark, folder).meter_channels, config).select(*pw.POWER_COLUMNS)
 
 
 def period_power(spark: SparkSession, folder: str, interval: str = "M") -> DataFrame:

@@ -143,18 +143,18 @@ def coverage_summary(
 
 def profile_matrix(
     spark: SparkSession, folder: str, profile_ids: list | None = None, unit: str = "A",
-    year: int | None = None,
+    year: int | None = None, most: int = 100,
 ) -> DataFrame:
     """Timestamp by channel matrices of masked values and validity.
 
-    Without ``profile_ids`` every catalogued channel of the unit's code is
-    used; the list is read from the channel catalogue, never from readings.
+    Each channel gives two columns. Without ``profile_ids`` they are the first ``most``
+    channels of the unit in the channel catalogue, so the matrix doesn't widen with it.
     """
     t = Tables(spark, folder)
     if profile_ids is None:
         code = {v: k for k, v in DEFAULT_CONFIG.unit_codes.items()}[unit]
-        rows = t.meter_channels.where(F.col("unit_code") == code).select("profile_id").distinct().collect()
-        profile_ids = sorted(r[0] for r in rows)
+        rows = t.meter_channels.where(F.col("unit_code") == code).select("profile_id").distinct().orderBy("profile_id")
+        profile_ids = [row[0] for row in rows.limit(most).collect()]
     slots = rd.one_reading_per_slot(t.meter_readings, unit, year)
     return cov.profile_matrix(slots, profile_ids)
 

@@ -11,6 +11,7 @@ from wattline.config import DEFAULT_CONFIG, StudyConfig
 from wattline.operators import answers as an
 from wattline.operators import features as fe
 from wattline.operators import households as hh
+from wattline.operators import wording as wo
 from wattline.operators.loadshapes import HOURS
 from wattline.operators.presets import PRESETS
 from wattline.plans.metering import monthly_load_profiles
@@ -69,7 +70,7 @@ def term_resolution(
 
 def survey_extract(
     spark: SparkSession, folder: str,
-    terms: Sequence[str] = ("income", "earn per month", "floor area", "males"),
+    terms: Sequence[str] = ("income", "earn per month", "floor area", "males", "dwelling type"),
     year: int | None = None, geo: str | None = "Province",
 ) -> DataFrame:
     """Several terms' answers side by side, fanned out to each linked channel."""
@@ -80,6 +81,11 @@ def survey_extract(
     )
 
 
+def question_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """For each domestic question, the most similarly worded one on every other questionnaire."""
+    return wo.question_crosswalk(Tables(spark, folder).survey_questions)
+
+
 def features(spark: SparkSession, folder: str, spec: fe.FeatureSpec, years=None) -> DataFrame:
     """Feature rows of a spec: one per household index row (channel, answer and year)."""
     t = Tables(spark, folder)

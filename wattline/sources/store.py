@@ -41,7 +41,7 @@ def default_store(spark: SparkSession, folder: str) -> str:
     Each input folder has a store of its own, so nothing saved for one dataset is
     ever returned for another.
     """
-    fs, path = _fs(spark, folder)
+    fs, path = file_system(spark, folder)
     key = hashlib.sha256(fs.makeQualified(path).toString().encode()).hexdigest()[:16]
     configured = spark.conf.get(STORE_CONF, None)
     if configured:
@@ -50,26 +50,27 @@ def default_store(spark: SparkSession, folder: str) -> str:
     return f"{base.rsplit('/', 1)[0]}/wattline-store/{key}"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and ``path`` as it names it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (overwriting one that exists)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     fs.create(p, True).close()
 
 
 def list_dirs(spark: SparkSession, path: str) -> list:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
@@ -113,15 +114,15 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
 
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (staging output)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     """Move a finished folder into place; the parent of ``dst`` is created if needed."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
+    fs, s = file_system(spark, src)
+    _, d = file_system(spark, dst)
     fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")

@@ -394,3 +394,22 @@ def test_no_documents_have_no_language(spark, empty):
     assert langid.identify(empty, models, ["doc_id"]).count() == 0
     found = langid.identify(spark.createDataFrame([("some text",)], "text string"), models, ["text"]).first()
     assert (found.own.text, found.lang_pred, found.score, found.accepted) == ("some text", "und", 0.0, False)
+
+
+def test_segments_are_settled_alike_in_any_batches(monkeypatch):
+    monkeypatch.setattr(passages, "CROWD", 3)
+    rng = random.Random(6)
+    rows = sorted((2 * rng.choice([5, 5, 6, 7, *range(20, 30)]) + 1, rng.randrange(9), 0, i, 0, 100, rng.random() < 0.2) for i in range(300))
+    seen, firsts, want = set(), {}, set()
+    for anchor, digest, _, row, _, _, cut in rows:
+        if cut or (anchor, digest) in seen:
+            want.add((row, passages.SETTLED))
+        else:
+            seen.add((anchor, digest))
+            firsts.setdefault(anchor, []).append(row)
+    for anchor, found in firsts.items():
+        want |= {(row, passages.CROWDED if len(found) > 3 else anchor) for row in found if len(found) > 1}
+    for size in (1, 7, 300):
+        parts = [[np.array(c) for c in zip(*rows[at : at + size])] for at in range(0, 300, size)]
+        found = [b for b in passages._settle(passages._as_batch(p, passages.SEGMENT) for p in parts)]
+        assert {(r["row"], r["anchor"]) for b in found for r in b.to_pylist()} == want and sum(b.num_rows for b in found) == len(want)

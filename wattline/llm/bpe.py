@@ -32,7 +32,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNITS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 # Units, and their characters in all, that a task remembers.
-KNOWN_UNITS, KNOWN_CHARS = 1_000_000, 16_000_000
+KNOWN_UNITS, KNOWN_CHARS = 400_000, 8_000_000
 LONG_PIECE = 64
 DECODED_ROWS = 500
 NEVER = np.int64(1) << 40
@@ -88,9 +88,9 @@ class BytePairs:
         for token in self.numbers:
             self.reach[token[:4]] = max(self.reach.get(token[:4], 3), len(token))
         self.pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Start with no known units: ``flat`` holds the ids of one after the other."""
         self.units: dict[str, int] = {}
         self.chars = 0
@@ -230,7 +230,7 @@ class BytePairs:
         Strings of special tokens in a text become those tokens.
         """
         if len(self.units) > KNOWN_UNITS or self.chars > KNOWN_CHARS:
-            self._forget()
+            self.forget()
         rows = [self._cut(text) for text in texts]
         known = self.units
         if new := set(chain.from_iterable(rows)).difference(known):
@@ -280,6 +280,8 @@ def encode(
             flat, starts = vocab.encode([text or "" for text in batch.column(0).to_pylist()])
             ids = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(flat))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], ids], names=[*keep, ids_col])
+        # Python workers outlive a task, so other work would find its memory taken.
+        vocab.forget()
 
     other = "_".join(["text", *keep])  # a name that none of them has
     whole = docs.select(F.col(f"`{text_col}`").alias(other), *(F.col(f"`{name}`") for name in keep))

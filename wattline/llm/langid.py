@@ -31,7 +31,9 @@ MARGIN = 6.0
 # Characters beyond which more text adds no confidence, as they aren't independent.
 EVIDENCE = 40
 # Characters of words whose costs a task remembers.
-KNOWN_CHARS = 4_000_000
+KNOWN_CHARS = 2_000_000
+# Characters that are scored at once; each takes about a hundred bytes while it is.
+SCORED_CHARS = 1_000_000
 UNKNOWN = "und"
 
 
@@ -161,7 +163,9 @@ class LanguageModels:
         if new := sorted(set(chain.from_iterable(rows)).difference(self.known)):
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.known_chars += sum(map(len, new))
-            self.costs = np.concatenate([self.costs, self.word_costs(new)])
+            ends = np.cumsum([len(word) for word in new])
+            cuts = np.unique(np.searchsorted(ends, np.arange(SCORED_CHARS, ends[-1] + SCORED_CHARS, SCORED_CHARS), "right").clip(1, len(new)))
+            self.costs = np.concatenate([self.costs, *(self.word_costs(new[a:b]) for a, b in zip([0, *cuts], [*cuts, len(new)]) if a < b)])
         counts = np.array([len(row) for row in rows])
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(rows)), dtype=np.int64)
         sums, sizes = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), dtype=np.int64)
@@ -249,18 +253,15 @@ def identify(docs: DataFrame, models: LanguageModels, keep: list[str], text_col:
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
     kinds = [pa.string(), pa.float64(), pa.float64(), pa.bool_()]
-    # A text that is kept travels within ``own`` alone.
+
+    def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for array in arrays:
+            whole = pa.RecordBatch.from_arrays([array], names=["text"])
+            found = [f for batch in text_batches([whole], 0, SCORED_CHARS) for f in shared.value.predict([t or "" for t in batch.column(0).to_pylist()])]
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*found), kinds)] if found else [pa.array([], kind) for kind in kinds]
+            yield pa.StructArray.from_arrays(columns, names=FOUND.names)
+
+    # Only texts go to Python and only what was found comes back; a filter doesn't score them again.
+    scored = F.arrow_udf(run, FOUND).asNondeterministic()
     own = F.struct(*(F.col(f"`{name}`") for name in keep)).alias("own")
-    place = keep.index(text_col) if text_col in keep else None
-    rows = docs.select(own, *([] if text_col in keep else [F.col(f"`{text_col}`").alias("text")]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            texts = whole.column(1) if place is None else whole.column(0).field(place)
-            whole = pa.RecordBatch.from_arrays([texts, whole.column(0)], names=["text", "own"])
-            for batch in text_batches([whole], 0):
-                found = zip(*shared.value.predict([text or "" for text in batch.column(0).to_pylist()]))
-                columns = [pa.array(values, kind) for values, kind in zip(found, kinds)]
-                yield pa.RecordBatch.from_arrays([batch.column(1), *columns], names=["own", *FOUND.names])
-
-    return rows.mapInArrow(run, T.StructType([rows.schema["own"], *FOUND]))
+    return docs.select(own, scored(F.col(f"`{text_col}`")).alias("found")).select("own", "found.*")

@@ -162,25 +162,43 @@ def _find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments by anchor as cuts (SETTLED), and those to compare by their bytes."""
-    parts = list(batches)
-    if not parts:
-        return
-    table = pa.Table.from_batches(parts)
-    anchor, digest, doc, row, start, size, cut = (table.column(i).to_numpy() for i in range(7))
-    order = np.lexsort((start, row, doc, digest, anchor))
-    order = np.concatenate([order[~cut[order]], np.flatnonzero(cut)])
-    anchor, digest, row, start, size, cut = (c[order] for c in (anchor, digest, row, start, size, cut))
-    same = np.append(False, (anchor[1:] == anchor[:-1]) & ~cut[1:])
-    later = cut | (same & np.append(False, digest[1:] == digest[:-1]))
-    different = same & ~later
-    # All first segments of an anchor with different ones are compared.
-    open_anchors = np.unique(anchor[different])
-    compare = ~later & np.isin(anchor, open_anchors)
-    anchors, counts = np.unique(anchor[compare], return_counts=True)
-    crowded = compare & np.isin(anchor, anchors[counts > CROWD])
-    found = later | compare
-    yield _as_batch([row[found], start[found], size[found], np.select([later, crowded], [SETTLED, CROWDED], anchor | 1)[found]], CUT)
+    """Segments, sorted by anchor, digest and age, as cuts (SETTLED) and those to compare by their bytes.
+
+    A segment that an older one equals is cut. The first of each digest are compared if
+    their anchor has several. They are held back until the anchor ends, or until it turns
+    out to be crowded, so a task holds CROWD of them and a batch at most.
+    """
+    held = np.zeros((4, 0), dtype=np.int64)  # anchor, row, start, size
+    last, crowded = None, None
+    for batch in batches:
+        anchor, digest, _, row, start, size, cut = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        settled, left = cut.copy(), np.flatnonzero(~cut)
+        if len(left):
+            a, d = anchor[left], digest[left]
+            settled[left] = np.append((a[0], d[0]) == last, (a[1:] == a[:-1]) & (d[1:] == d[:-1]))
+            last = (a[-1], d[-1])
+        if settled.any():
+            yield _as_batch([row[settled], start[settled], size[settled], np.full(settled.sum(), SETTLED)], CUT)
+        firsts = np.concatenate([held, np.stack([anchor, row, start, size])[:, ~settled]], axis=1)
+        # The last anchor may go on in the next batch.
+        now = firsts[0] == last[0] if last else np.zeros(firsts.shape[1], dtype=bool)
+        held = firsts[:, now]
+        yield from _to_compare(firsts[:, ~now], crowded)
+        if held.shape[1] > CROWD or (last and crowded == last[0]):
+            crowded = last[0]
+            yield from _to_compare(held, crowded)
+            held = held[:, :0]
+    yield from _to_compare(held, crowded)
+
+
+def _to_compare(firsts: np.ndarray, crowded: int | None) -> Iterator[pa.RecordBatch]:
+    """(anchor, row, start, size) of whole anchors, or of a ``crowded`` one, as what is compared."""
+    anchor, row, start, size = firsts
+    _, group, counts = np.unique(anchor, return_inverse=True, return_counts=True)
+    many = (counts[group] > CROWD) | (anchor == crowded if crowded is not None else False)
+    found = many | (counts[group] > 1)
+    if found.any():
+        yield _as_batch([row[found], start[found], size[found], np.where(many, CROWDED, anchor | 1)[found]], CUT)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -272,7 +290,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     segments = rows.mapInArrow(_find_segments, SEGMENT)
     # Segments that are cut already need no company, so they are dealt out evenly.
     by_anchor = F.when(F.col("cut"), F.xxhash64("row", "start")).otherwise(F.col("anchor"))
-    settled = staged(segments.repartition(count, by_anchor).mapInArrow(_settle, CUT), "segments")
+    dealt = segments.repartition(count, by_anchor).sortWithinPartitions("anchor", "digest", "doc", "row", "start")
+    settled = staged(dealt.mapInArrow(_settle, CUT), "segments")
     asked = settled.where(F.col("anchor") != SETTLED).groupBy("row").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("asked"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNITS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 # Units, and their characters in all, that a task remembers.
-KNOWN_UNITS, KNOWN_CHARS = 400_000, 8_000_000
+KNOWN_UNITS, KNOWN_CHARS = 1_000_000, 12_000_000
 LONG_PIECE = 64
 DECODED_ROWS = 500
 NEVER = np.int64(1) << 40

@@ -1,13 +1,15 @@
-"""Token ids in compressed files: an adaptive range coder in independent blocks.
-
-For each id, the ids that last followed the same two ids (order 2) and the same one
-(order 1) are predicted. How often each prediction held lately drives the coder; an
-id that neither predicts is coded by how often its two bytes occurred (order 0).
-Every block of ids starts with fresh models and has a checksum, so blocks can be
-read alone. The blocks of a file are coded side by side in numpy.
-
-A file has a header (magic, partition, number in the partition, documents, blocks),
-the ids' documents and sizes, the sizes and checksums of the blocks, and the blocks.
+"""Token ids in compressed files: context mixing and a range coder in independent blocks.
+
+For each id there are three predictions: the id that last followed the same two ids
+(order 2), the one that last followed the same one (order 1), and how often each id
+occurs in the file (order 0). They are blended by weights that follow how often each
+was right lately, and the blend drives the coder. Every block of ids starts with fresh
+predictions and weights and has a checksum, so with the file's table of frequencies
+it can be read alone. The blocks of a file are coded side by side in numpy.
+
+A file has a header (magic, partition, number in the partition, documents, blocks, ids,
+size of the table), the ids' documents and sizes, the sizes and checksums of the blocks,
+the table, and the blocks.
 """
 
 from __future__ import annotations
@@ -26,15 +28,17 @@ from pyspark.sql import functions as F
 from wattline.llm.bpe import BytePairs
 from wattline.llm.shared import numbered, partitions, text_batches
 
-MAGIC = b"TOKENS01"
+MAGIC = b"TOKENS02"
 BLOCK = 4096
 FILE_IDS = 4 << 20
 SLOTS = 12  # bits of a prediction table's index
-REFRESH = 64
-WEIGHT = 12
+SURE = 4  # levels of how sure a prediction is
+LEARN = 16  # what a right prediction adds to its weight
+SHARES = 1024  # what the three weights come to
+FREQUENCIES = 1 << 20
+VOCABULARY = 1 << 16
 TOP, LEAST = np.uint64(1 << 48), np.uint64(1 << 32)
 WORD = np.uint64(16)
-BY_BOTH, BY_ONE, BY_COUNT = 0, 1, 2
 
 
 class _Coder:
@@ -51,30 +55,25 @@ class _Coder:
                 self.code = self.code << WORD | self.words[:, self.at[0]]
                 self.at += 1
 
-    def symbols(self, blocks: np.ndarray, table: np.ndarray, at: np.ndarray, bits: int, symbols: np.ndarray | None) -> np.ndarray:
-        """Write ``symbols``, or read them: one for each of ``blocks``.
-
-        Its cumulated counts stand in ``table`` from ``at`` on, one more than 2 ** bits.
-        """
-        low, wide = self.low[blocks], self.range[blocks]
-        total = table[at + (1 << bits)].astype(np.uint64)
-        part = wide // total
-        if self.reading:
-            target = np.minimum((self.code[blocks] - low) // part, total - np.uint64(1)).astype(np.int64)
-            symbols = np.zeros(len(blocks), dtype=np.int64)
-            for bit in reversed(range(bits)):
-                symbols += (table[at + symbols + (1 << bit)] <= target) << bit
-        start = table[at + symbols].astype(np.uint64)
-        low = low + start * part
-        wide = (table[at + symbols + 1].astype(np.uint64) - start) * part
-        self.low[blocks], self.range[blocks] = low, wide
-        which = blocks
+    def target(self, total: np.ndarray) -> np.ndarray:
+        """Which of ``total`` parts of its range each of the first blocks reads next."""
+        n = len(total)
+        total = total.astype(np.uint64)
+        return np.minimum((self.code[:n] - self.low[:n]) // (self.range[:n] // total), total - np.uint64(1)).astype(np.int64)
+
+    def narrow(self, start: np.ndarray, width: np.ndarray, total: np.ndarray) -> None:
+        """Go on with ``width`` of the ``total`` parts from ``start`` on, in each of the first blocks."""
+        n = len(total)
+        part = self.range[:n] // total.astype(np.uint64)
+        low, wide = self.low[:n] + start.astype(np.uint64) * part, width.astype(np.uint64) * part
+        self.low[:n], self.range[:n] = low, wide
+        which = None
         while True:
             settled = (low ^ (low + wide)) < TOP
             go = np.flatnonzero(settled | (wide < LEAST))
             if not len(go):
                 break
-            which, low = which[go], low[go]
+            which, low = go if which is None else which[go], low[go]
             wide = np.where(settled[go], wide[go], (~low + np.uint64(1)) & (LEAST - np.uint64(1)))
             if self.reading:
                 self.code[which] = self.code[which] << WORD | self.words[which, self.at[which]]
@@ -83,7 +82,6 @@ class _Coder:
             self.at[which] += 1
             low, wide = low << WORD, wide << WORD
             self.low[which], self.range[which] = low, wide
-        return symbols
 
     def finish(self) -> None:
         for _ in range(4):
@@ -92,72 +90,106 @@ class _Coder:
             self.at += 1
 
 
-def _run(coder: _Coder, sizes: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-    """Code blocks of ``sizes`` ids, longest first, with models that learn as they go."""
+class _Guesses:
+    """For each block, the id that last followed a context, and how sure that is."""
+
+    def __init__(self, blocks: int):
+        self.ids = np.full(blocks << SLOTS, -1, dtype=np.int32)
+        self.sure = np.zeros(blocks << SLOTS, dtype=np.int8)
+        self.first = np.arange(blocks) << SLOTS
+
+    def look(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self.at = self.first[: len(context)] + ((context >> 7) & ((1 << SLOTS) - 1))
+        self.now, self.level = self.ids[self.at].astype(np.int64), self.sure[self.at]
+        return self.now, self.level
+
+    def learn(self, ids: np.ndarray, right: np.ndarray) -> None:
+        """A sure guess survives one that was wrong, with half its certainty."""
+        self.ids[self.at] = np.where(self.level > 1, self.now, ids)
+        self.sure[self.at] = np.where(right, np.minimum(self.level + 1, SURE - 1), self.level >> 1)
+
+
+def _run(coder: _Coder, sizes: np.ndarray, often: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
+    """Code blocks of ``sizes`` ids, longest first, with predictions and weights that learn as they go.
+
+    ``often`` has each id's frequency. An id's share of the range is its frequency times
+    the weight of order 0, and for a guess that is right the whole weight of its order.
+    """
     count, longest = len(sizes), int(sizes.max(initial=0))
-    out = np.zeros((count, longest), dtype=np.int64) if ids is None else ids
-    one, both = np.full((2, count, 1 << SLOTS), -1, dtype=np.int32)
-    ways = np.tile(np.arange(5), count * 8)
-    counts = np.ones((2, count, 256), dtype=np.int32)
-    tables = np.tile(np.arange(257, dtype=np.int32), (2, count, 1))
-    lately, last, before = np.zeros((3, count), dtype=np.int64)
-    mask = (1 << SLOTS) - 1
-    for step in range(longest):
-        if step % REFRESH == 0:
-            np.cumsum(counts, axis=2, out=tables[:, :, 1:])
-        live = np.arange(np.searchsorted(-sizes, -step, "left"))  # blocks that have more ids
-        n = len(live)
-        slot_one = (last[:n] * 0x9E3B >> 4) & mask
-        slot_both = ((last[:n] * 0x9E3B ^ before[:n] * 0x85EB5) >> 4) & mask
-        by_both, by_one = both[live, slot_both], one[live, slot_one]
-        way = None
-        if ids is not None:
-            now = ids[:n, step]
-            way = np.where(now == by_both, BY_BOTH, np.where(now == by_one, BY_ONE, BY_COUNT))
-        at = (live * 8 + lately[:n]) * 5
-        way = coder.symbols(live, ways, at, 2, way)
-        for later in range(1, 5):
-            ways[at + later] += 2 * (way < later)
-        other = np.flatnonzero(way == BY_COUNT)
+    out = np.zeros((longest, count), dtype=np.int64) if ids is None else np.ascontiguousarray(ids.T)
+    below = np.concatenate([[0], np.cumsum(often, dtype=np.int64)])
+    whole = below[-1]
+    both, one = _Guesses(count), _Guesses(count)
+    weights = np.full((3, count * SURE * SURE), LEARN, dtype=np.int64)  # of orders 2, 1 and 0
+    last, before, first = *np.zeros((2, count), dtype=np.int64), np.arange(count) * SURE * SURE
+    live = np.searchsorted(-sizes, -np.arange(longest), "left")  # how many blocks have more ids
+    for step, n in enumerate(live.tolist()):
+        a, sure_a = both.look(last[:n] * 0x9E3779B1 ^ before[:n] * 0x85EBCA77)
+        b, sure_b = one.look(last[:n] * 0x9E3779B1)
+        state = first[:n] + sure_a * SURE + sure_b
+        two, single, none = weights[:, state]
+        every = two + single + none
+        of_a, of_b = two * (SHARES - 2) // every * (a >= 0), single * (SHARES - 2) // every * (b >= 0)
+        of_ids = SHARES - of_a - of_b
+        mass_a, mass_b, total = of_a * whole, of_b * whole, np.full(n, SHARES * whole)
         if ids is None:
-            now = np.where(way == BY_BOTH, by_both, by_one).astype(np.int64)
-        if len(other):
-            parts = []
-            for i, shift in enumerate((8, 0)):
-                byte = None if ids is None else (now[other] >> shift) & 255
-                parts.append(coder.symbols(other, tables[i].reshape(-1), other * 257, 8, byte))
-                counts[i, other, parts[i]] += WEIGHT
-            if ids is None:
-                now[other] = parts[0] << 8 | parts[1]
-        if ids is None:
-            out[:n, step] = now
-        both[live, slot_both] = one[live, slot_one] = now
-        lately[:n] = (lately[:n] << 1 | (way != BY_COUNT)) & 7
+            now = _found(coder.target(total), below, of_ids, a, mass_a, b, mass_b)
+            out[step, :n] = now
+        else:
+            now = out[step, :n]
+        right_a, right_b = now == a, now == b
+        start = of_ids * below[now] + mass_a * (a < now) + mass_b * (b < now)
+        coder.narrow(start, of_ids * often[now] + mass_a * right_a + mass_b * right_b, total)
+        weights[0, state] = two + LEARN * right_a
+        weights[1, state] = single + LEARN * right_b
+        weights[2, state] = none + LEARN * ~(right_a | right_b)
+        both.learn(now, right_a)
+        one.learn(now, right_b)
         before[:n], last[:n] = last[:n], now
-    return out
+    return out.T
+
+
+def _found(target: np.ndarray, below: np.ndarray, of_ids: np.ndarray, a: np.ndarray, mass_a: np.ndarray, b: np.ndarray, mass_b: np.ndarray) -> np.ndarray:
+    """The ids whose shares hold ``target``: the guesses a and b, or by frequency what is left without them."""
+    # The same guess twice is one with both masses.
+    mass_a, b = np.where(a == b, mass_a + mass_b, mass_a), np.where(a == b, -1, b)
+    swap = a > b
+    rest, found = target, np.full(len(target), -1)
+    for guess, mass in ((np.where(swap, b, a), np.where(swap, mass_b, mass_a)), (np.where(swap, a, b), np.where(swap, mass_a, mass_b))):
+        open_at = (guess >= 0) & (found < 0) & (rest >= of_ids * below[guess])
+        within = open_at & (rest < of_ids * below[guess + 1] + mass)
+        found = np.where(within, guess, found)
+        rest = np.where(open_at & ~within, rest - mass, rest)
+    return np.where(found >= 0, found, np.searchsorted(below, rest // of_ids, "right") - 1)
+
+
+def frequencies(ids: np.ndarray) -> np.ndarray:
+    """How often each id occurs, of about FREQUENCIES in all; never 0 for an id that does."""
+    counts = np.bincount(ids, minlength=VOCABULARY)
+    return np.where(counts > 0, np.maximum(counts * FREQUENCIES // max(len(ids), 1), 1), 0)
 
 
-def pack(ids: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """``ids``, each below 65,536, as blocks: the checksum of each one's ids, and its bytes."""
+def pack(ids: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """``ids``, each below VOCABULARY, as blocks: the checksum of each one's ids, and its bytes."""
     count = -(-len(ids) // BLOCK)
     sizes = np.minimum(len(ids) - BLOCK * np.arange(count), BLOCK)
     padded = np.zeros(count * BLOCK, dtype=np.int64)
     padded[: len(ids)] = ids
     coder = _Coder(np.zeros((count, 3 * BLOCK + 8), dtype=np.uint16), reading=False)
-    _run(coder, sizes, padded.reshape(count, BLOCK))
+    _run(coder, sizes, often, padded.reshape(count, BLOCK))
     coder.finish()
     sums = np.array([zlib.crc32(ids[i : i + BLOCK].astype("<u4")) for i in range(0, len(ids), BLOCK)], dtype="<u4")
     return sums, [coder.words[i, :n].astype("<u2").tobytes() for i, n in enumerate(coder.at.tolist())]
 
 
-def unpack(blocks: list[bytes], sizes: np.ndarray, sums: np.ndarray) -> np.ndarray:
+def unpack(blocks: list[bytes], sizes: np.ndarray, sums: np.ndarray, often: np.ndarray) -> np.ndarray:
     """The ids of ``blocks``; a block whose checksum differs raises ValueError."""
     if not blocks:
         return np.zeros(0, dtype=np.int64)
     words = np.zeros((len(blocks), max(map(len, blocks)) // 2 + 8), dtype=np.uint16)
     for i, block in enumerate(blocks):
         words[i, : len(block) // 2] = np.frombuffer(block, dtype="<u2")
-    ids = _run(_Coder(words, reading=True), sizes, None)
+    ids = _run(_Coder(words, reading=True), sizes, often, None)
     for i, (size, expected) in enumerate(zip(sizes.tolist(), sums.tolist())):
         if zlib.crc32(ids[i, :size].astype("<u4")) != expected:
             raise ValueError(f"checksum of block {i} differs")
@@ -165,14 +197,16 @@ def unpack(blocks: list[bytes], sizes: np.ndarray, sums: np.ndarray) -> np.ndarr
 
 
 def file_bytes(partition: int, number: int, docs: list[int | None], sizes: list[int], ids: np.ndarray) -> bytes:
-    sums, blocks = pack(ids)
+    often = frequencies(ids)
+    sums, blocks = pack(ids, often)
+    table = zlib.compress(often.astype("<u4").tobytes())
     known = np.array([doc is not None for doc in docs], dtype="u1")
-    head = np.array([partition, number, len(docs), len(blocks), len(ids)], dtype="<i8")
+    head = np.array([partition, number, len(docs), len(blocks), len(ids), len(table)], dtype="<i8")
     arrays = [
         head, known, np.array([doc or 0 for doc in docs], dtype="<i8"), np.array(sizes, dtype="<i8"),
         np.array([len(block) for block in blocks], dtype="<i8"), sums,
     ]
-    return b"".join([MAGIC, *(a.tobytes() for a in arrays), *blocks])
+    return b"".join([MAGIC, *(a.tobytes() for a in arrays), table, *blocks])
 
 
 def read_file(data: bytes) -> tuple[int, int, list[int | None], np.ndarray, np.ndarray]:
@@ -187,12 +221,13 @@ def read_file(data: bytes) -> tuple[int, int, list[int | None], np.ndarray, np.n
         at += found.nbytes
         return found
 
-    partition, number, n_docs, n_blocks, n_ids = take(5, "<i8").tolist()
+    partition, number, n_docs, n_blocks, n_ids, n_table = take(6, "<i8").tolist()
     known, docs, sizes = take(n_docs, "u1"), take(n_docs, "<i8"), take(n_docs, "<i8")
     lengths, sums = take(n_blocks, "<i8"), take(n_blocks, "<u4")
+    often = np.frombuffer(zlib.decompress(take(n_table, "u1")), dtype="<u4").astype(np.int64)
     ends = at + np.cumsum(lengths)
     blocks = [data[end - size : end] for end, size in zip(ends.tolist(), lengths.tolist())]
-    ids = unpack(blocks, np.minimum(n_ids - BLOCK * np.arange(n_blocks), BLOCK), sums)
+    ids = unpack(blocks, np.minimum(n_ids - BLOCK * np.arange(n_blocks), BLOCK), sums, often)
     return partition, number, [doc if k else None for doc, k in zip(docs.tolist(), known.tolist())], sizes, ids
 
 
@@ -210,7 +245,7 @@ class LibraryEncoder(BytePairs):
         names = sorted(units)
         for start in range(0, len(names), 10_000):
             part = names[start : start + 10_000]
-            for name, found in zip(part, self.library.encode_batch(part, add_special_tokens=False)):
+            for name, found in zip(part, self.library.encode_batch_fast(part, add_special_tokens=False)):
                 self._remember(name, found.ids)
 
 

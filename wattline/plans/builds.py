@@ -213,7 +213,7 @@ def _publish(spark: SparkSession, df: DataFrame, base: str, name: str, years: li
     Returns the rows of ``years`` read back, and these years. Without them they are
     taken from what this run wrote, as the first table of a build settles them.
     """
-    path = f"{base}/{name}"
+    path, staging = f"{base}/{name}", None
     if years is None:
         staging = run_folder(spark, base, name)
         df.write.parquet(staging)
@@ -222,6 +222,8 @@ def _publish(spark: SparkSession, df: DataFrame, base: str, name: str, years: li
     write_partitioned(df, path, ["study_year"])
     stored = spark.read.schema(df.schema).parquet(path).where(F.col("study_year").isin(years))
     write_partitioned(stored, f"{base}/csv/{name}", ["study_year"], "csv")
+    if staging:
+        remove_path(spark, staging)
     return stored, years
 
 

@@ -19,6 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wattline.sources.tables import SCHEMAS
 
 
+MARKS = (b"ARROW1\n", b"FEA1\n")
+
+
 def _decoder(schema: T.StructType):
     names = [f.name for f in schema.fields]
     target = to_arrow_schema(schema)
@@ -29,7 +32,8 @@ def _decoder(schema: T.StructType):
 
         for batch in batches:
             for content in batch.column("content").to_pylist():
-                table = feather.read_table(io.BytesIO(content))
+                # A writer of text files leaves a line end behind the closing mark.
+                table = feather.read_table(io.BytesIO(content.removesuffix(b"\n") if content.endswith(MARKS) else content))
                 for n in names:
                     if n not in table.column_names:
                         table = table.append_column(n, pa.nulls(table.num_rows))

@@ -1,8 +1,10 @@
 """Hand-computed cases for the study's rules, on small rows built here."""
 
 import math
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -235,3 +237,55 @@ def test_missing_hours_take_the_mean_of_like_days(spark):
     assert got[datetime(2012, 3, 7, 7)] == got[datetime(2012, 3, 8, 7)] == (3.0, "day_type")
     assert got[datetime(2012, 3, 10, 7)] == (3.0, "hour") and got[datetime(2012, 3, 7, 8)] == (1.0, "hour")
     assert got[datetime(2012, 3, 7, 9)] == (None, "none")
+
+
+def test_households_are_chains_of_links(spark):
+    rng = random.Random(8)
+    chain = [(i, i // 2 + 1000) for i in range(1, 60)] + [((i + 1) % 60 + 1, i // 2 + 1000) for i in range(0, 50, 2)]
+    loose = [(rng.randrange(100, 160), rng.randrange(2000, 2060)) for _ in range(50)]
+    star = [(i, 3000) for i in range(200, 240)]
+    links = [*chain, *loose, *star, star[0]]
+    group = {}
+    for p, a in links:  # join the groups of both ends, again and again
+        own = group.get(("p", p), {("p", p)}) | group.get(("a", a), {("a", a)})
+        group.update(dict.fromkeys(own, own))
+    rows = [(0, p, a, 5) for p, a in links] + [(7, 1, 0, 0), (0, 0, 4000, 0), (0, 900, 0, 0)]
+    found = hh.linked_households(spark.createDataFrame(rows, SCHEMAS["channel_links"])).collect()
+    want = set()
+    for p, _ in links:
+        channels = [n for kind, n in group["p", p] if kind == "p"]
+        want.add((p, min(channels), len(channels), len(group["p", p]) - len(channels)))
+    assert {tuple(r) for r in found} == want and len(found) == len(want)
+
+
+def test_corrections_move_a_month(spark):
+    at, first, later = datetime(2012, 3, 5, 7, 5), datetime(2012, 4, 1), datetime(2012, 6, 1)
+    row = lambda minute, value, flag, loaded, channel=1: ("R", channel, at + timedelta(minutes=minute), value, flag, "A", 2012, "f.csv", loaded)
+    raw = spark.createDataFrame([
+        row(0, 2.0, "Y", first), row(0, 2.0, "Y", first), row(0, 4.0, "Y", later),  # corrected, with a repeated row
+        row(5, 6.0, "Y", first), row(5, 9.0, "N", later),  # withdrawn
+        row(10, 1.0, "Y", later), row(15, 3.0, "Y", first), row(15, 3.0, "Y", later),
+        row(0, 1.0, "Y", first, 2),
+    ], READING)
+    (found,) = rd.correction_impact(raw).collect()
+    assert (found.profile_id, found.n_slots, found.n_changed, found.month_end) == (1, 4, 2, date(2012, 3, 31))
+    assert found.mean_before == 3.0 and math.isclose(found.mean_after, 8 / 3)
+
+
+def test_a_wrong_clock_is_found_by_its_shift(spark):
+    curve = [1, 1, 1, 1, 2, 4, 6, 5, 3, 2, 2, 2, 3, 3, 2, 2, 3, 5, 8, 9, 7, 4, 2, 1]
+    shifts = {1: 0, 2: 0, 3: 0, 4: 3, 5: -2}
+    rows = [(p, 2012, datetime(2012, 3, 1, (h + s) % 24), float(v * p)) for p, s in shifts.items() for h, v in enumerate(curve)]
+    rows += [(6, 2012, datetime(2012, 3, 1, h), 0.0) for h in range(24)] + [(7, 2012, datetime(2012, 3, 1), 1.0)]
+    rows += [(1, 2013, datetime(2013, 3, 1, h), float(v)) for h, v in enumerate(curve)]
+    hours = spark.createDataFrame(rows, "profile_id long, study_year int, bucket_start timestamp_ntz, own double")
+    found = {(r.profile_id, r.study_year): r for r in se.clock_shifts(hours).collect()}
+    assert sorted(found) == [*((p, 2012) for p in shifts)][:1] + [(1, 2013)] + [*((p, 2012) for p in shifts)][1:]
+    assert {p: found[p, 2012].shift_hours for p in shifts} == shifts
+    for p in shifts:
+        own = np.roll(curve, shifts[p]) / np.mean(curve)
+        others = np.mean([np.roll(curve, s) / np.mean(curve) for q, s in shifts.items() if q != p], axis=0)
+        assert math.isclose(found[p, 2012].fit_unshifted, np.corrcoef(own, others)[0, 1], rel_tol=1e-9)
+        assert math.isclose(found[p, 2012].best_fit, np.corrcoef(np.roll(own, -shifts[p]), others)[0, 1], rel_tol=1e-9)
+    alone = found[1, 2013]
+    assert (alone.n_others, alone.shift_hours, alone.best_fit, alone.fit_unshifted) == (0, None, None, None)

@@ -179,3 +179,27 @@ def test_demand_tables_are_saved_by_year(spark, folder, tmp_path):
     assert {(r.profile_id_i, r.study_year) for r in built} == {(101, 1998), (201, 2012), (211, 2012), (221, 2012)}
     stored = builds.read_demand_table(spark, str(tmp_path), "annual", 1998)
     assert [r.kw_mean for r in stored.collect()] == [3.0]
+
+
+def test_estimates_come_from_the_first_level_with_enough_households(spark, tmp_path):
+    """The small study with one more respondent, who has no meter and the first one's answers."""
+    made = {name: (rows, schema) for name, rows, schema in study.tables()}
+    made["respondents"][0].append((4, 3))
+    for name in ("answer_numbers", "answer_texts"):
+        rows = made[name][0]
+        rows.append((4, *next(row for row in rows if row[0] == 1)[1:]))
+    for name, (rows, schema) in made.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = lambda least: [tuple(r) for r in loads.unmetered_load_estimates(spark, str(tmp_path), least).collect()]
+    assert found(1) == [(4, 1, 1, 1.5, 2.0)]
+    ((answer, level, households, mean_kw, _),) = found(2)
+    assert (answer, level, households) == (4, 4, 3) and math.isclose(mean_kw, (1.5 + 13 / 3 + 3.5) / 3)
+    assert found(4) == [(4, None, 0, None, None)]
+
+
+def test_rare_combinations_are_released_coarser_or_withheld(spark, folder, tmp_path):
+    release = lambda least: [r.level for r in loads.household_release(spark, folder, least, str(tmp_path)).collect()]
+    assert release(1) == [1, 1, 1]
+    assert release(2) == []
+    (counts,) = spark.read.parquet(f"{tmp_path}/household_release_counts").collect()
+    assert (counts.n_released, counts.n_withheld) == (0, 3)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wattline.config import DEFAULT_CONFIG, StudyConfig
 from wattline.functions.geometry import ring_bounds, strictly_inside
+from wattline.sources.store import checkpointed
 
 INDEX_COLUMNS = [
     "profile_id", "recorder_id", "unit_code", "group_id", "answer_id", "survey",
@@ -178,3 +179,41 @@ def domestic_respondents(
         .join(linked.select("answer_id"), "answer_id", "left_semi")
         .select("answer_id", "questionnaire_id")
     )
+
+
+def connected(edges: DataFrame) -> DataFrame:
+    """The lowest node that each node of ``edges`` (a, b), two different numbers each, is connected to.
+
+    Every node's neighbours are tied to the lowest of them, first the higher ones, then the
+    lower ones, until only stars around the lowest nodes are left. Long chains shorten by a
+    share in each round. Links are saved after each, so no round repeats the ones before.
+    """
+    links = checkpointed(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low")).distinct())
+    while True:
+        both = links.union(links.select("low", "node"))
+        lowest = both.groupBy("node").agg(F.min("low").alias("lowest")).withColumn("lowest", F.least("node", "lowest"))
+        higher = both.where("low > node").join(lowest, "node").select(F.col("low").alias("node"), F.col("lowest").alias("low")).distinct()
+        lowest = higher.groupBy("node").agg(F.min("low").alias("lowest"))
+        lower = higher.join(lowest, "node").where("low <> lowest").select(F.col("low").alias("node"), F.col("lowest").alias("low"))
+        now = checkpointed(lower.union(lowest.select("node", F.col("lowest").alias("low"))).distinct())
+        if now.exceptAll(links).isEmpty() and links.exceptAll(now).isEmpty():
+            return now.select("node", F.col("low").alias("lowest"))
+        links = now
+
+
+def linked_households(links: DataFrame) -> DataFrame:
+    """Channels and answers that are linked, directly or through each other, as households.
+
+    Returns each linked channel with its household, named after its lowest channel, and the
+    household's numbers of channels and answers. The channels of an answer are tied to its
+    lowest one, so an answer with many channels doesn't give all their pairs.
+    """
+    pairs = links.where((F.col("group_id") == 0) & (F.col("profile_id") != 0) & (F.col("answer_id") != 0)).select("profile_id", "answer_id").distinct()
+    first = pairs.groupBy("answer_id").agg(F.min("profile_id").alias("first"))
+    tied = pairs.join(first, "answer_id").where("profile_id <> first").select(F.col("profile_id").alias("a"), F.col("first").alias("b"))
+    found = connected(tied).select(F.col("node").alias("profile_id"), "lowest")
+    named = pairs.join(found, "profile_id", "left").withColumn("household_id", F.coalesce("lowest", "profile_id"))
+    sizes = named.groupBy("household_id").agg(F.count_distinct("profile_id").alias("n_channels"), F.count_distinct("answer_id").alias("n_answers"))
+    return named.select("profile_id", "household_id").distinct().join(sizes, "household_id").select(
+        "profile_id", "household_id", "n_channels", "n_answers"
+    )

@@ -155,6 +155,26 @@ def latest_delivery(raw: DataFrame) -> DataFrame:
     return keep_latest(cleaned_rows(raw))
 
 
+def correction_impact(raw: DataFrame) -> DataFrame:
+    """Per channel and month with a changed value, how far re-deliveries moved the mean.
+
+    A slot is a channel's second. It is told by the mean of the valid values of its first
+    delivery and of its last one, and has changed when these differ, a missing one included.
+    """
+    keys = ["profile_id", "unit", "study_year"]
+    clean = distinct_rows(cleaned_rows(raw).withColumn("day", F.to_date("ts")), CHANNEL_DAY)
+    deliveries = clean.groupBy(*keys, "day", "ts", "loaded_at").agg(F.avg(masked("value", "valid")).alias("value"))
+    slots = deliveries.groupBy(*keys, "day", "ts").agg(
+        F.min_by("value", "loaded_at").alias("before"), F.max_by("value", "loaded_at").alias("after")
+    )
+    changed = ~F.col("before").eqNullSafe(F.col("after"))
+    months = slots.groupBy(*keys, F.last_day("day").alias("month_end")).agg(
+        F.count(F.lit(1)).alias("n_slots"), F.count_if(changed).alias("n_changed"),
+        F.avg("before").alias("mean_before"), F.avg("after").alias("mean_after"),
+    )
+    return months.where("n_changed > 0")
+
+
 def channel_outages(raw: DataFrame, threshold_minutes: float = 30.0) -> DataFrame:
     """Gaps longer than the threshold between a channel's consecutive readings.
 

@@ -159,6 +159,16 @@ def profile_matrix(
     return cov.profile_matrix(slots, profile_ids)
 
 
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How far re-delivered readings moved each channel's monthly mean."""
+    return rd.correction_impact(raw_readings(spark, folder))
+
+
+def clock_shift_check(spark: SparkSession, folder: str, unit: str = "A") -> DataFrame:
+    """The shift in hours at which each channel's daily curve fits the others of its year best."""
+    return se.clock_shifts(se.valid_hours(raw_readings(spark, folder, unit)))
+
+
 def hourly_current_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of valid hourly current per day type and hour."""
     return sk.hourly_quantiles(hourly(spark, folder, "A"))

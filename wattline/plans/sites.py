@@ -17,6 +17,11 @@ def household_index(spark: SparkSession, folder: str) -> DataFrame:
     return hh.household_index(t.meter_channels, t.channel_links, t.study_groups)
 
 
+def linked_households(spark: SparkSession, folder: str) -> DataFrame:
+    """Meter channels gathered into households through the survey answers they share."""
+    return hh.linked_households(Tables(spark, folder).channel_links)
+
+
 def site_regions_table(spark: SparkSession, folder: str) -> DataFrame:
     """Regions of the distinct site points (not saved)."""
     t = Tables(spark, folder)

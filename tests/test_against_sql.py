@@ -29,6 +29,7 @@ CASES = {
     "participants_by_year": (sites.participants_by_year, sites.PARTICIPANTS_BY_YEAR_SQL),
     "domestic_respondents": (sites.domestic_respondents, sites.DOMESTIC_RESPONDENTS_SQL),
     "site_year_coverage": (sites.site_year_coverage, sites.SITE_YEAR_COVERAGE_SQL),
+    "outage_scope": (sites.outage_scope, sites.OUTAGE_SCOPE_SQL),
     "question_catalog": (surveys.question_catalog, surveys.QUESTION_CATALOG_SQL),
     "question_search": (surveys.question_search, surveys.QUESTION_SEARCH_SQL),
     "answers_long": (surveys.answers_long, surveys.ANSWERS_LONG_SQL),

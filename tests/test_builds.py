@@ -72,6 +72,45 @@ def test_merging_in_any_split_gives_the_same_table(spark, tmp_path):
     assert sorted(map(str, split.collect())) == sorted(map(str, whole)) and len(whole) == 400
 
 
+def curves(df):
+    return sorted((r.profile_id, r.month_end.month, r.h00, r.h12) for r in df.collect())
+
+
+def test_load_tables_follow_new_deliveries(spark, tmp_path):
+    first = dt.datetime(2000, 7, 1)
+    full = lambda channel, day, value: [reading(channel, 1440 * day + 60 * h, value) for h in range(24)]
+    later = lambda rows, value: [(*r[:3], value, *r[4:8], first + dt.timedelta(days=1)) for r in rows]
+    # May, June and a month that a correction empties; channel 2 has nothing new.
+    old = full(1, 0, 1.0) + full(1, 31, 2.0) + full(2, 0, 5.0) + full(3, 70, 4.0)
+    old = [(*r[:8], first) for r in old]
+    new = later(full(1, 0, 1.0)[:1], 7.0) + later(full(3, 70, 4.0), None)
+    folder, store = input_folder(spark, str(tmp_path), "in", old + new), f"{tmp_path}/store"
+    for _ in range(2):  # repeating the run changes nothing
+        out = builds.load_tables_refresh(spark, folder, first, store=store)
+        assert curves(out) == [(1, 5, 7.0, 1.0), (1, 6, 2.0, 2.0), (2, 5, 5.0, 5.0)]
+        assert {(r.profile_id, r.month_end.month) for r in out.where("updated").collect()} == {(1, 5)}
+    for since in (first - dt.timedelta(days=1), first + dt.timedelta(days=9)):
+        assert curves(builds.load_tables_refresh(spark, folder, since, store=f"{tmp_path}/{since:%d}")) == curves(out)
+
+
+def test_a_stopped_refresh_is_repeated(spark, tmp_path, monkeypatch):
+    rows = [reading(1, 60 * h, 1.0) for h in range(24)] + [reading(1, 60 * h, 3.0) for h in range(744, 768)]
+    folder, store = input_folder(spark, str(tmp_path), "in", rows), f"{tmp_path}/store"
+    write, calls = builds.write_partitioned, []
+
+    def stops(*args):
+        calls.append(args)
+        if len(calls) == 5:  # hourly rows of the new deliveries are saved, daily ones aren't
+            raise OSError("stopped")
+        write(*args)
+
+    monkeypatch.setattr(builds, "write_partitioned", stops)
+    since = START + dt.timedelta(days=20)
+    with pytest.raises(OSError, match="stopped"):
+        builds.load_tables_refresh(spark, folder, since, store=store)
+    assert curves(builds.load_tables_refresh(spark, folder, since, store=store)) == [(1, 5, 1.0, 1.0), (1, 6, 3.0, 3.0)]
+
+
 def test_one_reading_per_slot_plans_hash_aggregates(spark, folders):
     raw = spark.read.parquet(f"{folders[0]}/meter_readings.parquet")
     plan = rd.one_reading_per_slot(raw)._jdf.queryExecution().executedPlan().toString()

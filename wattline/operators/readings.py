@@ -12,9 +12,12 @@ large share of all rows spread over many tasks.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.config import DEFAULT_CONFIG, StudyConfig
@@ -84,7 +87,11 @@ def resample_readings(raw: DataFrame, width_minutes: int = 60, cluster_by: Seque
         .withColumn("bucket_start", floor_to_width("ts_clean", width_minutes))
         .withColumn("day", F.to_date("bucket_start"))
     )
-    df = distinct_rows(df, [*cluster_by, "study_year", "day"])
+    return bucket_means(distinct_rows(df, [*cluster_by, "study_year", "day"]), extra)
+
+
+def bucket_means(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Mean ``value_clean`` and lowest ``valid`` of each bucket that has a value."""
     return (
         df.groupBy(*BUCKET_KEYS, "day", *extra)
         .agg(
@@ -155,6 +162,22 @@ def latest_delivery(raw: DataFrame) -> DataFrame:
     return keep_latest(cleaned_rows(raw))
 
 
+def near_months(ts: str, months: Sequence[dt.date]) -> Column:
+    """Whether raw timestamps lie in one of ``months`` (given by their first days), or a second before.
+
+    Plain comparisons, which Parquet files can be skipped by.
+    """
+    at = lambda day, back=0: F.lit(str(dt.datetime.combine(day, dt.time()) - dt.timedelta(seconds=back))).cast("timestamp_ntz")
+    following = lambda day: (day.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    return reduce(or_, ((F.col(ts) >= at(day, 1)) & (F.col(ts) < at(following(day))) for day in months))
+
+
+def latest_hourly(clean: DataFrame) -> DataFrame:
+    """Hourly readings made from the latest delivery of each channel and second of ``clean`` rows."""
+    df = keep_latest(clean).withColumn("bucket_start", floor_to_width("ts", 60)).withColumn("day", F.to_date("bucket_start"))
+    return bucket_means(df.withColumnRenamed("value", "value_clean"))
+
+
 def correction_impact(raw: DataFrame) -> DataFrame:
     """Per channel and month with a changed value, how far re-deliveries moved the mean.
 

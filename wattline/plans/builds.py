@@ -10,6 +10,7 @@ place afterwards, so the work runs once and a failed check publishes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -202,6 +203,61 @@ def readings_redelivery_merge(spark: SparkSession, folder: str, store: str | Non
     return merged.select(*rd.CLEAN_COLUMNS)
 
 
+# Load tables kept up to date -------------------------------------------------------
+
+def _save_load_tables(spark: SparkSession, clean: DataFrame, base: str, unit: str, months: Sequence[dt.date] | None = None) -> None:
+    """Make the hourly, daily and monthly load tables from cleaned readings, month by month.
+
+    With ``months``, ``clean`` has all readings of these, and their parts of the tables are
+    replaced. A row without a channel stands in each, so that a part that corrections have
+    emptied is replaced, too.
+    """
+    marks = spark.createDataFrame([(month,) for month in months or []], "month date")
+
+    def save(df: DataFrame, name: str, day: str) -> DataFrame:
+        df = df.withColumn("month", F.trunc(day, "month")).unionByName(marks, allowMissingColumns=True)
+        write_partitioned(df, f"{base}/{name}", ["month"])
+        saved = spark.read.schema(df.schema).parquet(f"{base}/{name}").where("profile_id is not null")
+        return saved if months is None else saved.where(F.col("month").isin(list(months)))
+
+    hourly = save(rd.latest_hourly(clean).where(F.col("unit") == unit), "hourly", "day")
+    daily = save(ls.daily_hourly_profiles(hourly, unit), "daily", "day")
+    save(ls.monthly_load_profiles(daily), "monthly", "month_end")
+
+
+def load_tables_refresh(
+    spark: SparkSession, folder: str, since: dt.datetime = dt.datetime(2010, 1, 1), unit: str = "A", store: str | None = None,
+) -> DataFrame:
+    """Bring the saved hourly, daily and monthly load tables up to date with what was loaded after ``since``.
+
+    Where no tables are saved yet, they are first made from what was loaded until then. New
+    deliveries name the months to make again, from all their readings, of which the latest
+    of each channel and second counts. Every part of a table is made from the readings
+    alone, so a run that was stopped can simply be repeated.
+
+    Returns the monthly table. ``updated`` marks the rows whose channel and month have new
+    readings.
+    """
+    base = f"{_store(spark, folder, store)}/load_tables/{unit}"
+    raw = Tables(spark, folder).meter_readings
+    clean = rd.cleaned_rows(raw)
+    is_new = F.col("loaded_at") > F.lit(since.isoformat(" ")).cast("timestamp_ntz")
+    month = F.trunc(F.to_date("ts"), "month")
+    complete = f"{base}/_COMPLETE"
+    if not path_exists(spark, complete):
+        _save_load_tables(spark, clean.where(~is_new), base, unit)
+        write_marker(spark, complete)
+    # One value for each month, as literals. A correction may have another unit than what it replaces.
+    months = sorted(row.month for row in clean.where(is_new).select(month.alias("month")).distinct().collect())
+    if months:
+        touched = rd.cleaned_rows(raw.where(rd.near_months("ts", months))).where(month.isin(months))
+        _save_load_tables(spark, touched, base, unit, months)
+    keys = ["profile_id", "study_year", "month_end"]
+    new = clean.where(is_new & (F.col("unit") == unit)).select("profile_id", "study_year", F.last_day(F.to_date("ts")).alias("month_end")).distinct()
+    monthly = spark.read.parquet(f"{base}/monthly").where("profile_id is not null").select(*keys, *ls.HOURS)
+    return monthly.join(new.withColumn("updated", F.lit(True)), keys, "left").fillna(False, ["updated"])
+
+
 # Demand tables ------------------------------------------------------------------
 
 DEMAND_TABLES = ("power", "period", "annual", "daytype", "seasonal")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import households as hh
-from wattline.plans.metering import HOURLY_CTE_SQL, hourly
+from wattline.operators import outages
+from wattline.operators.readings import channel_outages
+from wattline.plans.metering import CHANNEL_OUTAGES_SQL, HOURLY_CTE_SQL, hourly, raw_readings
 from wattline.sources.store import default_store, write_table
 from wattline.sources.tables import Tables
 
@@ -72,6 +74,12 @@ def site_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return hh.site_year_coverage(household_index(spark, folder), hourly(spark, folder))
 
 
+def outage_scope(spark: SparkSession, folder: str, threshold_minutes: float = 30.0) -> DataFrame:
+    """Each channel outage with how much of its logger and of its study group was silent, too."""
+    raw = raw_readings(spark, folder)
+    return outages.outage_scope(channel_outages(raw, threshold_minutes), raw, household_index(spark, folder))
+
+
 def domestic_respondents(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """Respondents linked to a meter with a domestic questionnaire."""
     t = Tables(spark, folder)
@@ -119,3 +127,35 @@ SELECT c.loc_name, c.study_year, count(DISTINCT c.profile_id) AS n_channels,
        sum(p.v) / sum(p.n) AS valid_share
 FROM chans c LEFT JOIN per_channel p USING (profile_id, study_year)
 GROUP BY ALL"""
+
+OUTAGE_SCOPE_SQL = CHANNEL_OUTAGES_SQL.split("SELECT profile_id, study_year, gap_start, gap_end,")[0] + """, gaps AS (
+  SELECT profile_id, study_year, gap_start, gap_end FROM pairs
+  WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) > 30 * 60000000
+),""" + HOUSEHOLD_INDEX_CTE_SQL + """,
+runs AS (SELECT profile_id, study_year, min(ts) AS first_ts, max(ts) AS last_ts FROM slots GROUP BY ALL),
+loggers AS (SELECT DISTINCT profile_id, study_year, recorder_id FROM clean WHERE ts IS NOT NULL),
+both_ways AS (
+  SELECT a.profile_id, a.study_year, b.profile_id AS other, 1 AS on_logger
+  FROM loggers a JOIN loggers b USING (recorder_id, study_year)
+  UNION
+  SELECT a.profile_id, a.study_year, b.profile_id, 0 FROM idx a JOIN idx b USING (group_id, study_year)
+),
+companions AS (
+  SELECT profile_id, study_year, other, max(on_logger) AS on_logger FROM both_ways WHERE profile_id <> other GROUP BY ALL
+),
+met AS (
+  SELECT g.*, c.on_logger, EXISTS (
+    SELECT 1 FROM gaps o WHERE o.profile_id = c.other AND o.study_year = g.study_year
+      AND o.gap_start < g.gap_end AND o.gap_end > g.gap_start) AS silent
+  FROM gaps g JOIN companions c USING (profile_id, study_year)
+  JOIN runs r ON r.profile_id = c.other AND r.study_year = g.study_year AND r.first_ts < g.gap_end AND r.last_ts > g.gap_start
+),
+counted AS (
+  SELECT g.profile_id, g.study_year, g.gap_start, g.gap_end,
+         count(*) FILTER (WHERE on_logger = 1) AS logger_running, count(*) FILTER (WHERE on_logger = 1 AND silent) AS logger_silent,
+         count(*) FILTER (WHERE on_logger = 0) AS group_running, count(*) FILTER (WHERE on_logger = 0 AND silent) AS group_silent
+  FROM gaps g LEFT JOIN met m USING (profile_id, study_year, gap_start, gap_end) GROUP BY ALL
+)
+SELECT *, CASE WHEN group_running > 0 AND 2 * group_silent >= group_running THEN 'group'
+               WHEN logger_running > 0 AND 2 * logger_silent >= logger_running THEN 'logger' ELSE 'channel' END AS scope
+FROM counted"""

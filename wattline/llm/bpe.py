@@ -33,6 +33,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNITS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 # Units, and their characters in all, that a task remembers.
 KNOWN_UNITS, KNOWN_CHARS = 1_000_000, 12_000_000
+# Characters that are cut into units at once; each unit is a Python string until it is encoded.
+ENCODED_CHARS = 1 << 20
 LONG_PIECE = 64
 DECODED_ROWS = 500
 NEVER = np.int64(1) << 40
@@ -276,7 +278,7 @@ def encode(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(tokenizer_file)
-        for batch in text_batches(batches, 0):
+        for batch in text_batches(batches, 0, ENCODED_CHARS):
             flat, starts = vocab.encode([text or "" for text in batch.column(0).to_pylist()])
             ids = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(flat))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], ids], names=[*keep, ids_col])

@@ -31,9 +31,9 @@ MARGIN = 6.0
 # Characters beyond which more text adds no confidence, as they aren't independent.
 EVIDENCE = 40
 # Characters of words whose costs a task remembers.
-KNOWN_CHARS = 2_000_000
+KNOWN_CHARS = 1_000_000
 # Characters that are scored at once; each takes about a hundred bytes while it is.
-SCORED_CHARS = 1_000_000
+SCORED_CHARS = 250_000
 UNKNOWN = "und"
 
 

@@ -34,3 +34,8 @@ def test_outages_reduce_readings_before_they_are_moved(raw):
 def test_outages_are_found_at_any_threshold(spark, threshold, gaps):
     rows = [("R", 1, START + dt.timedelta(minutes=m), 1.0, "Y", "A", 2000, "f.csv", START) for m in (3, 8, 38, 43, 43)]
     assert rd.channel_outages(spark.createDataFrame(rows, SCHEMAS["meter_readings"]), threshold).count() == gaps
+
+
+def test_parts_follow_the_number_of_rows(raw, monkeypatch):
+    monkeypatch.setattr(rd, "ROWS_A_TASK", 20)
+    assert rd.distinct_rows(raw, ["profile_id", "ts"]).rdd.getNumPartitions() == 3 * 288 // 20 + 1

@@ -39,3 +39,8 @@ def test_outages_are_found_at_any_threshold(spark, threshold, gaps):
 def test_parts_follow_the_number_of_rows(raw, monkeypatch):
     monkeypatch.setattr(rd, "ROWS_A_TASK", 20)
     assert rd.distinct_rows(raw, ["profile_id", "ts"]).rdd.getNumPartitions() == 3 * 288 // 20 + 1
+
+
+def test_clustering_reduces_the_readings_once(raw):
+    clusters = sk.daily_profile_clusters(ls.daily_hourly_profiles(rd.resample_readings(raw)), 2)
+    assert clusters.count() == 3 and "FileScan" not in plan(clusters)

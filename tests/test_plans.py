@@ -44,3 +44,8 @@ def test_parts_follow_the_number_of_rows(raw, monkeypatch):
 def test_clustering_reduces_the_readings_once(raw):
     clusters = sk.daily_profile_clusters(ls.daily_hourly_profiles(rd.resample_readings(raw)), 2)
     assert clusters.count() == 3 and "FileScan" not in plan(clusters)
+
+
+def test_filling_gaps_computes_the_periods_once(raw):
+    monthly = ls.resample_daily_profiles(ls.daily_hourly_profiles(rd.resample_readings(raw)), "M", "sum")
+    assert plan(monthly).count("FileScan") == 1

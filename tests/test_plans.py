@@ -49,3 +49,7 @@ def test_clustering_reduces_the_readings_once(raw):
 def test_filling_gaps_computes_the_periods_once(raw):
     monthly = ls.resample_daily_profiles(ls.daily_hourly_profiles(rd.resample_readings(raw)), "M", "sum")
     assert plan(monthly).count("FileScan") == 1
+
+
+def test_latest_delivery_reads_the_readings_once(raw):
+    assert plan(rd.latest_delivery(raw)).count("FileScan") == 1

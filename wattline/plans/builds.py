@@ -178,21 +178,25 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str) -> DataFram
 
     The table is partitioned by the reading's day. Only the days present in
     the batch are read, merged with the batch, written to a staging folder and
-    then swapped in by dynamic partition overwrite. Keeping the greatest load
+    then swapped in by dynamic partition overwrite; a first batch is written as it is. Keeping the greatest load
     time per channel and second is a pure function of the row set, so batches
     merge in any split and order to the same table.
     """
     incoming = rd.cleaned_rows(batch)
-    if path_exists(spark, target):
+    exists = path_exists(spark, target)
+    if exists:
         # One value for each day, as literals, so that other days' files aren't read.
         days = [row.day for row in incoming.select(F.to_date("ts").alias("day")).distinct().collect()]
         current = spark.read.parquet(target).where(F.col("day").isin(days)).select(*rd.CLEAN_COLUMNS)
         incoming = current.unionByName(incoming)
     rows = rd.keep_latest(incoming).withColumn("day", F.to_date("ts"))
-    staging = run_folder(spark, target.rsplit("/", 1)[0], "latest")
-    write_partitioned(rows, staging, ["day"])
-    write_partitioned(spark.read.parquet(staging), target, ["day"])
-    remove_path(spark, staging)
+    if exists:
+        staging = run_folder(spark, target.rsplit("/", 1)[0], "latest")
+        write_partitioned(rows, staging, ["day"])
+        write_partitioned(spark.read.parquet(staging), target, ["day"], gathered=True)
+        remove_path(spark, staging)
+    else:
+        write_partitioned(rows, target, ["day"])
     return spark.read.parquet(target)
 
 

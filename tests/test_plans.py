@@ -53,3 +53,8 @@ def test_filling_gaps_computes_the_periods_once(raw):
 
 def test_latest_delivery_reads_the_readings_once(raw):
     assert plan(rd.latest_delivery(raw)).count("FileScan") == 1
+
+
+def test_only_raw_columns_are_moved(raw):
+    moved = plan(rd.resample_readings(raw), "optimizedPlan").split("RepartitionByExpression", 1)[1]
+    assert "value_clean" not in moved and "bucket_start" not in moved

@@ -8,6 +8,7 @@ from wattline.operators import loadshapes as ls
 from wattline.operators import readings as rd
 from wattline.operators import sketches as sk
 from wattline.sources.tables import SCHEMAS
+from wattline.streaming import readings as st
 
 START = dt.datetime(2000, 5, 1)
 
@@ -58,3 +59,9 @@ def test_latest_delivery_reads_the_readings_once(raw):
 def test_only_raw_columns_are_moved(raw):
     moved = plan(rd.resample_readings(raw), "optimizedPlan").split("RepartitionByExpression", 1)[1]
     assert "value_clean" not in moved and "bucket_start" not in moved
+
+
+@pytest.mark.parametrize("table", [st.coverage_table])
+def test_stream_tables_are_counted_where_their_readings_are(raw, table):
+    placed = st._placed(raw, "ts")
+    assert plan(table(rd.spread(placed, st.PARTITION), st.PARTITION)).count("Exchange") == 1

@@ -61,7 +61,7 @@ def test_only_raw_columns_are_moved(raw):
     assert "value_clean" not in moved and "bucket_start" not in moved
 
 
-@pytest.mark.parametrize("table", [st.coverage_table])
+@pytest.mark.parametrize("table", [st.coverage_table, st.invalid_alerts_table])
 def test_stream_tables_are_counted_where_their_readings_are(raw, table):
     placed = st._placed(raw, "ts")
     assert plan(table(rd.spread(placed, st.PARTITION), st.PARTITION)).count("Exchange") == 1

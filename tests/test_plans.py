@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from wattline.operators import loadshapes as ls
+from wattline.operators import outages
 from wattline.operators import readings as rd
 from wattline.operators import sketches as sk
 from wattline.sources.tables import SCHEMAS
@@ -61,6 +62,12 @@ def test_only_raw_columns_are_moved(raw):
     assert "value_clean" not in moved and "bucket_start" not in moved
 
 
+def test_outage_scope_compares_stored_gaps_and_runs(spark, raw):
+    index = spark.createDataFrame([(1, 2000, 7), (2, 2000, 7)], "profile_id long, study_year int, group_id long")
+    scopes = outages.outage_scope(rd.channel_outages(raw, 4), raw, index)
+    assert "FileScan" not in plan(scopes) and scopes.count() == 3 * 287
+
+
 @pytest.mark.parametrize("table", [st.coverage_table, st.invalid_alerts_table])
 def test_stream_tables_are_counted_where_their_readings_are(raw, table):
     placed = st._placed(raw, "ts")

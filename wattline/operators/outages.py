@@ -3,7 +3,8 @@
 A channel is compared with its companions: the other channels of its logger, and those of
 the households in its study group. Both are as many as one logger or one neighbourhood
 has, however many readings there are. Each companion brings its first and last reading of
-the year and the list of its own gaps, so readings are never joined with readings.
+the year and the list of its own gaps, so readings are never joined with readings. These
+two short tables are stored before they are compared, as each is needed several times.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.time import round_to_second
+from wattline.sources.store import checkpointed
 
 CHANNEL_YEAR = ["profile_id", "study_year"]
 GAP = [*CHANNEL_YEAR, "gap_start", "gap_end"]
@@ -34,7 +36,8 @@ def outage_scope(gaps: DataFrame, raw: DataFrame, index: DataFrame) -> DataFrame
     as companions of the logger only.
     """
     seen = raw.where("ts is not null").select(*CHANNEL_YEAR, "recorder_id", round_to_second("ts").alias("ts"))
-    spans = seen.groupBy(*CHANNEL_YEAR, "recorder_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    spans = checkpointed(seen.groupBy(*CHANNEL_YEAR, "recorder_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
+    gaps = checkpointed(gaps.select(*GAP))
     silences = gaps.groupBy(*CHANNEL_YEAR).agg(F.collect_list(F.struct("gap_start", "gap_end")).alias("gaps"))
     runs = spans.groupBy(*CHANNEL_YEAR).agg(F.min("first").alias("first"), F.max("last").alias("last"))
     others = runs.join(silences, CHANNEL_YEAR, "left").withColumnsRenamed({"profile_id": "other", "gaps": "other_gaps"})
@@ -57,7 +60,7 @@ def outage_scope(gaps: DataFrame, raw: DataFrame, index: DataFrame) -> DataFrame
     )
     most = lambda where: F.expr(f"{where}_running > 0 and 2 * {where}_silent >= {where}_running")
     return (
-        gaps.select(*GAP).join(counts, GAP, "left")
+        gaps.join(counts, GAP, "left")
         .fillna(0, ["logger_running", "logger_silent", "group_running", "group_silent"])
         .withColumn("scope", F.when(most("group"), "group").when(most("logger"), "logger").otherwise("channel"))
     )

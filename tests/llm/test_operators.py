@@ -6,6 +6,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wattline.llm import bpe, exact_dedup, fingerprints, html_text, langid, mixing, near_dedup, passages, token_files, warc
@@ -220,6 +221,28 @@ def test_token_files_round_trip_and_checksums(spark, docs, rows):
         token_files.read_file(data[:-600] + bytes(600))
 
 
+def test_token_files_encode_each_word_once_and_as_the_library_does():
+    encoder = token_files.LibraryEncoder(vocabulary_path())
+    encoder.encode(pa.array(["sun sun, (sun) sun.\nsun", None, " sun; sun"]))
+    assert {unit for unit in encoder.units if "sun" in unit} == {"sun", " sun"}
+    rng = random.Random(4)
+    parts = [*"aabst12 .,'(\n\t\x1c\x85\xa0é×漢“Бß", " ", " ", "\u3000", "'re", "<|endoftext|>"]
+    odd = ["".join(rng.choice(parts[: None if i % 5 == 0 else -1]) for _ in range(i % 50)) for i in range(3000)]
+    ids, starts = encoder.encode(pa.array(odd))
+    for text, a, b in zip(odd, starts[:-1], starts[1:]):
+        assert ids[a:b].tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+
+
+def test_packed_ids_come_back_and_repeats_take_little_room():
+    rng = np.random.default_rng(3)
+    line = rng.integers(0, 65536, 100)
+    for ids in (line[:1], np.full(5000, 65535), rng.integers(0, 65536, 3 * token_files.BLOCK + 1), np.tile(line, 200)):
+        often = token_files.frequencies(ids)
+        sums, blocks = token_files.pack(ids, often)
+        assert (token_files.unpack(blocks, len(ids), sums, often) == ids).all()
+    assert sum(map(len, blocks)) < len(ids) / 5
+
+
 def test_mix_comes_near_its_targets(docs, empty, spark):
     rng = random.Random(4)
     many = [(i, "w " * rng.randint(0, 60), "abc"[i % 3] if i % 7 else None) for i in range(3000)]
